@@ -9,32 +9,85 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import sales
-from shoplake.plans.model import Shop
+from shoplake.plans import categories, customers, orders, prepare, products, quality, sales
+from shoplake.plans.loading import prepared_tables, validate_shop_load
+from shoplake.plans.model import RawExports, Shop
 
 
 def _shop(spark: SparkSession, export_dir: str) -> Shop:
     return Shop.from_exports(spark, export_dir)
 
 
+# ---- typing steps ----------------------------------------------------------
+def country_code_map(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).country_code_map
+
+
+def category_name_lookup(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).category_names
+
+
+def prepare_countries(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).countries
+
+
+def prepare_categories(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).categories
+
+
+def prepare_shipping_regions(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).shipping_regions
+
+
+def prepare_users(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).users_all
+
+
+def prepare_products(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).products
+
+
+def prepare_product_details(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).product_details
+
+
+def prepare_orders(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).orders_all
+
+
+def prepare_order_items(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _shop(spark, export_dir).items_all
+
+
+def fill_category_names_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    raw = RawExports.read(spark, export_dir)
+    return prepare.fill_category_names_report(raw.categories, prepare.category_name_lookup(raw.payloads))
+
+
+def validate_shop_load_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every key violation of the prepared exports, against empty stored tables."""
+    return validate_shop_load(prepared_tables(_shop(spark, export_dir)))
+
+
+# ---- sales -----------------------------------------------------------------
 def order_volume(spark: SparkSession, export_dir: str) -> DataFrame:
     return sales.order_volume(_shop(spark, export_dir))
 
 
-def most_expensive_products(spark: SparkSession, export_dir: str, n: int = 15) -> DataFrame:
-    return sales.most_expensive_products(_shop(spark, export_dir), n)
+def most_expensive_products(spark: SparkSession, export_dir: str) -> DataFrame:
+    return sales.most_expensive_products(_shop(spark, export_dir))
 
 
 def first_order_by_user(spark: SparkSession, export_dir: str) -> DataFrame:
     return sales.first_order_by_user(_shop(spark, export_dir))
 
 
-def average_order_value(spark: SparkSession, export_dir: str, year: int = 2024) -> DataFrame:
-    return sales.average_order_value(_shop(spark, export_dir), year)
+def average_order_value(spark: SparkSession, export_dir: str) -> DataFrame:
+    return sales.average_order_value(_shop(spark, export_dir))
 
 
-def best_selling_products(spark: SparkSession, export_dir: str, n: int = 5) -> DataFrame:
-    return sales.best_selling_products(_shop(spark, export_dir), n)
+def best_selling_products(spark: SparkSession, export_dir: str) -> DataFrame:
+    return sales.best_selling_products(_shop(spark, export_dir))
 
 
 def users_without_orders(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -49,9 +102,164 @@ def sales_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
     return sales.sales_by_category(_shop(spark, export_dir))
 
 
-def top_spenders(spark: SparkSession, export_dir: str, n: int = 3) -> DataFrame:
-    return sales.top_spenders(_shop(spark, export_dir), n)
+def top_spenders(spark: SparkSession, export_dir: str) -> DataFrame:
+    return sales.top_spenders(_shop(spark, export_dir))
 
 
 def revenue_by_category_year(spark: SparkSession, export_dir: str) -> DataFrame:
     return sales.revenue_by_category_year(_shop(spark, export_dir))
+
+
+
+
+# ---- categories ------------------------------------------------------------
+def revenue_by_category_month(spark: SparkSession, export_dir: str) -> DataFrame:
+    return categories.revenue_by_category_month(_shop(spark, export_dir))
+
+
+def running_revenue_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
+    return categories.running_revenue_by_category(_shop(spark, export_dir))
+
+
+def category_growth_year_over_year(spark: SparkSession, export_dir: str) -> DataFrame:
+    return categories.category_growth_year_over_year(_shop(spark, export_dir))
+
+
+def category_revenue_share(spark: SparkSession, export_dir: str) -> DataFrame:
+    return categories.category_revenue_share(_shop(spark, export_dir))
+
+
+def top_products_per_category(spark: SparkSession, export_dir: str) -> DataFrame:
+    return categories.top_products_per_category(_shop(spark, export_dir))
+
+
+
+
+# ---- customers -------------------------------------------------------------
+def repeat_purchase_rate_by_cohort(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.repeat_purchase_rate_by_cohort(_shop(spark, export_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.monthly_cohort_retention(_shop(spark, export_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.customer_lifetime_value(_shop(spark, export_dir))
+
+
+def rfm_scores(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.rfm_scores(_shop(spark, export_dir))
+
+
+def days_to_first_order(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.days_to_first_order(_shop(spark, export_dir))
+
+
+def new_vs_returning_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.new_vs_returning_revenue(_shop(spark, export_dir))
+
+
+def inactive_users(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.inactive_users(_shop(spark, export_dir))
+
+
+def users_by_email_domain(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.users_by_email_domain(_shop(spark, export_dir))
+
+
+def user_signups_by_country_month(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.user_signups_by_country_month(_shop(spark, export_dir))
+
+
+def namesake_users(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.namesake_users(_shop(spark, export_dir))
+
+
+def duplicate_emails(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.duplicate_emails(_shop(spark, export_dir))
+
+
+def unresolved_country_codes(spark: SparkSession, export_dir: str) -> DataFrame:
+    return customers.unresolved_country_codes(_shop(spark, export_dir))
+
+
+
+
+# ---- orders ----------------------------------------------------------------
+def revenue_by_country_year(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.revenue_by_country_year(_shop(spark, export_dir))
+
+
+def sales_by_shipping_zone(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.sales_by_shipping_zone(_shop(spark, export_dir))
+
+
+def estimated_delivery_dates(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.estimated_delivery_dates(_shop(spark, export_dir))
+
+
+def reconciliation_summary_by_month(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.reconciliation_summary_by_month(_shop(spark, export_dir))
+
+
+def orders_without_lines(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.orders_without_lines(_shop(spark, export_dir))
+
+
+def basket_size_distribution(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.basket_size_distribution(_shop(spark, export_dir))
+
+
+def order_hourly_pattern(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.order_hourly_pattern(_shop(spark, export_dir))
+
+
+def late_landed_orders(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.late_landed_orders(_shop(spark, export_dir))
+
+
+def order_shipping_weight(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.order_shipping_weight(_shop(spark, export_dir))
+
+
+def average_order_value_by_year(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.average_order_value_by_year(_shop(spark, export_dir))
+
+
+def order_value_percentiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.order_value_percentiles(_shop(spark, export_dir))
+
+
+
+
+# ---- products --------------------------------------------------------------
+def unit_price_vs_list_price(spark: SparkSession, export_dir: str) -> DataFrame:
+    return products.unit_price_vs_list_price(_shop(spark, export_dir))
+
+
+def stock_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
+    return products.stock_coverage(_shop(spark, export_dir))
+
+
+def sales_by_rating(spark: SparkSession, export_dir: str) -> DataFrame:
+    return products.sales_by_rating(_shop(spark, export_dir))
+
+
+def pareto_products(spark: SparkSession, export_dir: str) -> DataFrame:
+    return products.pareto_products(_shop(spark, export_dir))
+
+
+def product_details_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
+    return products.product_details_coverage(_shop(spark, export_dir))
+
+
+
+
+# ---- quality ---------------------------------------------------------------
+def duplicate_rows_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    return quality.duplicate_rows_report(_shop(spark, export_dir))
+
+
+def foreign_key_orphans(spark: SparkSession, export_dir: str) -> DataFrame:
+    return quality.foreign_key_orphans(_shop(spark, export_dir))

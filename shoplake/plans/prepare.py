@@ -15,6 +15,7 @@ from shoplake.functions.columns import parse_iso_timestamp
 from shoplake.operators.lookups import fill_from_lookup, is_blank, latest_mapping, remap_key
 from shoplake.operators.numbering import number_in_file_order
 from shoplake.operators.typing import cast_to_schema, project_columns
+from shoplake.plans.prepared_sql import PREPARED_TABLES_SQL as _P
 from shoplake.sources.payloads import latest_name_lookup
 
 
@@ -89,3 +90,41 @@ def prepare_orders(raw_orders: DataFrame) -> DataFrame:
 def prepare_order_items(raw_items: DataFrame) -> DataFrame:
     return cast_to_schema(project_columns(raw_items, {"id": "order_items_id"}, S.ORDER_ITEMS.columns),
                           S.ORDER_ITEMS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+COUNTRY_CODE_MAP_SQL = _P + "SELECT code, CAST(country_code AS BIGINT) AS country_code FROM p_code_map"
+CATEGORY_NAME_LOOKUP_SQL = _P + "SELECT slug, name FROM p_names"
+PREPARE_COUNTRIES_SQL = _P + "SELECT CAST(country_code AS BIGINT) AS country_code, name, population FROM p_countries"
+PREPARE_CATEGORIES_SQL = _P + "SELECT category_id, slug, name FROM p_categories"
+PREPARE_SHIPPING_REGIONS_SQL = _P + """
+SELECT CAST(shipping_regions_id AS BIGINT) AS shipping_regions_id, region, shipping_zone, estimated_days,
+       CAST(country_code AS BIGINT) AS country_code
+FROM p_shipping_regions
+"""
+PREPARE_USERS_SQL = _P + """
+SELECT user_id, name, email, created_at, CAST(country_code AS BIGINT) AS country_code FROM p_users_all
+"""
+PREPARE_PRODUCTS_SQL = _P + "SELECT product_id, name, price, category_id FROM p_products"
+PREPARE_PRODUCT_DETAILS_SQL = _P + """
+SELECT CAST(product_details_id AS BIGINT) AS product_details_id, product_id, stock, rating, weight
+FROM p_detail_rows
+"""
+PREPARE_ORDERS_SQL = _P + "SELECT order_id, created_at, total_amount, user_id FROM p_orders_all"
+PREPARE_ORDER_ITEMS_SQL = """
+SELECT id AS order_items_id, quantity, unit_price, order_id, product_id FROM shop_order_items
+"""
+FILL_CATEGORY_NAMES_REPORT_SQL = _P + """
+SELECT category_id, name_before, name AS name_after,
+       CASE WHEN NOT (name_before IS NULL OR name_before = '') THEN 'kept'
+            WHEN has_entry THEN 'filled' ELSE 'missing' END AS outcome
+FROM p_categories
+"""
+
+
+def fill_category_names_report(raw_categories: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per category: raw name, filled name and whether it was kept, filled or left blank."""
+    rows = categories_with_outcome(raw_categories, lookup)
+    return rows.select(F.col("id").alias("category_id"), "name_before",
+                       F.col("name").alias("name_after"), "outcome")
