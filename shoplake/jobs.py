@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import categories, customers, orders, prepare, products, quality, sales
+from shoplake.plans import (approximate, categories, customers, graphs, modeling, orders, prepare, products,
+                            quality, sales, tables)
+from shoplake.plans.loading import load_shop as _load_shop
 from shoplake.plans.loading import prepared_tables, validate_shop_load
 from shoplake.plans.model import RawExports, Shop
+from shoplake.session import new_work_dir
 
 
 def _shop(spark: SparkSession, export_dir: str) -> Shop:
@@ -263,3 +266,65 @@ def duplicate_rows_report(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, export_dir: str) -> DataFrame:
     return quality.foreign_key_orphans(_shop(spark, export_dir))
+
+
+# ---- approximate -----------------------------------------------------------
+def approx_order_value_percentiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    return approximate.approx_order_value_percentiles(_shop(spark, export_dir))
+
+
+def approx_distinct_buyers_by_category_month(spark: SparkSession, export_dir: str) -> DataFrame:
+    return approximate.approx_distinct_buyers_by_category_month(_shop(spark, export_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, export_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_products(_shop(spark, export_dir))
+
+
+def approx_revenue_by_category_sample(spark: SparkSession, export_dir: str) -> DataFrame:
+    return approximate.approx_revenue_by_category_sample(_shop(spark, export_dir))
+
+
+# ---- graphs ----------------------------------------------------------------
+def frequently_bought_together(spark: SparkSession, export_dir: str) -> DataFrame:
+    return graphs.frequently_bought_together(_shop(spark, export_dir))
+
+
+def copurchase_components(spark: SparkSession, export_dir: str) -> DataFrame:
+    return graphs.copurchase_components(_shop(spark, export_dir))
+
+
+def copurchase_product_rank(spark: SparkSession, export_dir: str) -> DataFrame:
+    return graphs.copurchase_product_rank(_shop(spark, export_dir))
+
+
+# ---- modeling --------------------------------------------------------------
+def customer_segments(spark: SparkSession, export_dir: str) -> DataFrame:
+    return modeling.customer_segments(_shop(spark, export_dir))
+
+
+def product_recommendations(spark: SparkSession, export_dir: str) -> DataFrame:
+    return modeling.product_recommendations(_shop(spark, export_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, export_dir: str) -> DataFrame:
+    return modeling.monthly_revenue_forecast(_shop(spark, export_dir))
+
+
+# ---- written tables and loads ------------------------------------------------
+def order_line_facts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write the line facts to a fresh folder under the shared root and read them back."""
+    return tables.write_order_line_facts(_shop(spark, export_dir), new_work_dir(spark, "order_line_facts"))
+
+
+def product_catalog(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write the product catalog to a fresh folder under the shared root and read it back."""
+    return tables.write_product_catalog(_shop(spark, export_dir), new_work_dir(spark, "product_catalog"))
+
+
+def load_shop(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load the exports into a fresh database under the shared root; returns the
+    per-table summary (nothing is written when any key check fails)."""
+    location = new_work_dir(spark, "warehouse")
+    database = "shop_" + location.rsplit("/", 1)[-1][:12]
+    return _load_shop(spark, _shop(spark, export_dir), database, location=location, fail_on_violation=False)
