@@ -108,3 +108,15 @@ RAW_EXPORTS = (
     "shop_countries", "shop_categories", "category_payload", "shop_shipping_regions",
     "shop_users", "shop_products", "shop_product_details", "shop_orders", "shop_order_items",
 )
+
+# Raw exports that arrive continuously; streaming reads need their schema up front.
+RAW_ORDERS = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("order_date", T.StringType()),
+    T.StructField("total_amount", MONEY), T.StructField("user_id", T.LongType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+])
+RAW_ORDER_ITEMS = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("quantity", T.IntegerType()),
+    T.StructField("unit_price", MONEY), T.StructField("order_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+])

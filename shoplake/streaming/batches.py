@@ -1,0 +1,56 @@
+"""Helpers for exactly-once micro-batch writes.
+
+Every micro-batch writes into its own ``batch_id=<n>`` folder with overwrite,
+and reads earlier state with ``batch_id < n``. If a batch is replayed after a
+failure, it rewrites its own folder from the same input and ignores anything a
+failed attempt left behind, so the stored result never counts a row twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH = "batch_id"
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{BATCH}={batch_id}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def read_before(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """All rows written by batches before ``batch_id`` (empty if none yet)."""
+    if not _exists(spark, root):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(_with_batch(schema)).parquet(root)
+    return df.where(F.col(BATCH) < batch_id).drop(BATCH)
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+
+
+def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every committed row, with the batch that wrote it."""
+    if not _exists(spark, root):
+        return spark.createDataFrame([], _with_batch(schema))
+    return spark.read.schema(_with_batch(schema)).parquet(root)
+
+
+def latest_per_key(df: DataFrame, key: str) -> DataFrame:
+    """For a change log of absolute values, the newest row per key."""
+    cols = [c for c in df.columns if c not in (key, BATCH)]
+    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), BATCH).alias("_v"))
+            .select(key, *[F.col(f"_v.{c}").alias(c) for c in cols]))
