@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.plans import (approximate, categories, customers, graphs, modeling, orders, prepare, products,
                             quality, sales, tables)
 from shoplake.plans.loading import load_shop as _load_shop
-from shoplake.plans.loading import prepared_tables, validate_shop_load
+from shoplake.plans import loading
+from shoplake.plans.loading import prepared_tables
 from shoplake.plans.model import RawExports, Shop
 from shoplake.session import new_work_dir
 
@@ -67,9 +68,9 @@ def fill_category_names_report(spark: SparkSession, export_dir: str) -> DataFram
     return prepare.fill_category_names_report(raw.categories, prepare.category_name_lookup(raw.payloads))
 
 
-def validate_shop_load_job(spark: SparkSession, export_dir: str) -> DataFrame:
+def validate_shop_load(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every key violation of the prepared exports, against empty stored tables."""
-    return validate_shop_load(prepared_tables(_shop(spark, export_dir)))
+    return loading.validate_shop_load(prepared_tables(_shop(spark, export_dir)))
 
 
 # ---- sales -----------------------------------------------------------------

@@ -16,7 +16,7 @@ REPORTS = ["order_volume", "first_order_by_user", "best_selling_products", "user
            "customer_lifetime_value", "new_vs_returning_revenue", "revenue_by_country_year",
            "sales_by_shipping_zone", "estimated_delivery_dates", "order_shipping_weight", "stock_coverage",
            "unit_price_vs_list_price", "product_catalog", "order_line_facts", "duplicate_rows_report",
-           "foreign_key_orphans", "validate_shop_load_job"]
+           "foreign_key_orphans", "validate_shop_load"]
 
 
 def plan(df):
