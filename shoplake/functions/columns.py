@@ -28,6 +28,18 @@ def parse_iso_timestamp(c: str | Column, what: str = "timestamp") -> Column:
                         .cast("timestamp_ntz")))
 
 
+def parse_timestamp(c: str | Column, fmt: str | None = None, what: str = "timestamp") -> Column:
+    """Text to TIMESTAMP_NTZ: ISO shapes by default, else the given pattern.
+
+    With a pattern, text that does not match raises an error (ANSI parsing).
+    """
+    if fmt is None:
+        return parse_iso_timestamp(c, what)
+    text = _col(c)
+    return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")) \
+            .otherwise(F.to_timestamp_ntz(text, F.lit(fmt)))
+
+
 def month_start(ts: str | Column) -> Column:
     """First day of the calendar month, as DATE; NULL stays NULL."""
     return F.trunc(F.to_date(_col(ts)), "month")

@@ -117,6 +117,14 @@ def revenue_by_category_year(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 # ---- categories ------------------------------------------------------------
+def category_country_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
+    return categories.category_country_revenue(_shop(spark, export_dir))
+
+
+def late_landing_rate_by_month(spark: SparkSession, export_dir: str) -> DataFrame:
+    return orders.late_landing_rate_by_month(_shop(spark, export_dir))
+
+
 def revenue_by_category_month(spark: SparkSession, export_dir: str) -> DataFrame:
     return categories.revenue_by_category_month(_shop(spark, export_dir))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.ranking import running_total
 from shoplake.sources.exports import FILE_PATH, ROW_INDEX
 
 
@@ -30,3 +31,14 @@ def number_in_file_order(df: DataFrame, name: str = "row_number",
     return (df.join(offsets, file_col)
               .withColumn(name, (F.col("_offset") + F.col(index_col) + 1).cast("bigint"))
               .drop("_offset", file_col, index_col))
+
+
+def number_by_order(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
+    """Add ``name`` = 1..n following ``order`` (which must be a total order).
+
+    For frames that do not come from files: the rows are range-partitioned on
+    the order, counted per range, and numbered by a running count, so no task
+    ever holds more than one range.
+    """
+    ones = df.withColumn("_one", F.lit(1).cast("bigint"))
+    return running_total(ones, order, "_one", name).drop("_one")

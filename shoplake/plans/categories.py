@@ -1,5 +1,6 @@
-"""Category revenue over time: by month, running totals, growth against the
-previous year, each category's share, and its best products.
+"""Category revenue over time and place: by month, running totals, growth
+against the previous year, each category's share, its best products, and its
+revenue by customer country.
 
 All of these start from lines joined to their product's category name. Lines
 are aggregated per product (or per category and period) before any per-group
@@ -83,6 +84,25 @@ def top_products_per_category(shop: Shop, k: int = 3) -> DataFrame:
             .select("categoria", F.col("rank").cast("int").alias("rank"), "product_id", "name", "revenue_usd"))
 
 
+def category_country_revenue(shop: Shop) -> DataFrame:
+    """Orders and line revenue per category name and customer country.
+
+    Lines are summed per order and category next to their order (shared
+    partitioning), then per customer and category, before meeting the user
+    table, so one large account is a handful of rows by the time it is joined.
+    """
+    per_order = (shop.categorized_order_lines.where(F.col("user_id").isNotNull())
+                 .groupBy("user_id", "categoria", "order_id").agg(F.sum("revenue").alias("_rev")))
+    per_user = per_order.groupBy("user_id", "categoria").agg(F.count(F.lit(1)).alias("_orders"),
+                                                            F.sum("_rev").alias("_rev"))
+    countries = shop.countries.select("country_code", F.col("name").alias("country"))
+    return (per_user.join(shop.users.select("user_id", "country_code"), "user_id")
+            .join(countries, "country_code", "left")
+            .groupBy("categoria", "country")
+            .agg(F.sum("_orders").cast("bigint").alias("pedidos"),
+                 F.sum("_rev").cast("decimal(31,2)").alias("revenue_usd")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 REVENUE_BY_CATEGORY_MONTH_SQL = _P + """
@@ -142,3 +162,11 @@ SELECT categoria, CAST(rk AS INTEGER) AS rank, product_id, name, revenue_usd FRO
   FROM per_product r JOIN p_products p ON r.product_id = p.product_id)
 WHERE rk <= 3
 """
+
+CATEGORY_COUNTRY_REVENUE_SQL = _P + """
+SELECT l.categoria, c.name AS country, CAST(count(DISTINCT l.order_id) AS BIGINT) AS pedidos,
+       CAST(sum(l.revenue) AS DECIMAL(31,2)) AS revenue_usd
+FROM p_categorized_order_lines l JOIN p_users u ON l.user_id = u.user_id
+LEFT JOIN p_countries c ON u.country_code = c.country_code
+GROUP BY 1, 2
+"""

@@ -91,7 +91,7 @@ def copurchase_components(shop: Shop, max_rounds: int = 100) -> DataFrame:
     return labels.select("product_id", F.col("label").alias("component_id"))
 
 
-def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float = 1e-10,
+def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float = 1e-8,
                             max_rounds: int = 200) -> DataFrame:
     """PageRank on the weighted bought-together graph (ranks sum to 1).
 
@@ -99,29 +99,43 @@ def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float
     (distinct products in the order - 1), rank flowing into v is
     sum over orders o holding v of (S_o - r(v)/W(v)), where S_o sums r(u)/W(u)
     over the products of o. Products with W = 0 spread their rank evenly.
+
+    The incidence stays hash-partitioned on order_id, so the per-order sums
+    and the join back to the incidence need no shuffle; each round moves only
+    per-product partial sums. The start vector is the weighted degree (the
+    fixed point of an undirected graph without teleport), which is already
+    close to the answer. Rounds stop when no rank moves by more than
+    ``tolerance`` relative; the remaining error is then at most
+    tolerance * damping / (1 - damping), below 1e-7 by default.
     """
-    inc = incidence(shop)
+    inc = incidence(shop).repartition("order_id")
     sizes = inc.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
     inc = inc.join(sizes, "order_id").checkpoint(eager=True)
     verts = (inc.groupBy("product_id")
              .agg(F.sum(F.col("_m") - 1).alias("_w"), F.count(F.lit(1)).alias("_deg")))
-    n = verts.count()
-    ranks = verts.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    totals = verts.agg(F.count(F.lit(1)).alias("n"), F.sum("_w").alias("w")).first()
+    n, total_w = totals["n"], float(totals["w"] or 0)
+    start = F.lit((1 - damping) / n) + (F.lit(damping) * F.col("_w") / F.lit(total_w) if total_w > 0
+                                        else F.lit(damping / n))
+    ranks = verts.withColumn("rank", start).checkpoint(eager=True)
+    dangling = ranks.where(F.col("_w") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         share = F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
         x = ranks.select("product_id", share.alias("_x"))
-        per_order = inc.join(x, "product_id").groupBy("order_id").agg(F.sum("_x").alias("_s"))
-        inflow = inc.join(per_order, "order_id").groupBy("product_id").agg(F.sum("_s").alias("_in"))
-        dangling = ranks.where(F.col("_w") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        base = (1 - damping) / n
-        new_rank = (F.lit(base) + F.lit(damping) * (
-            F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_deg") * share + dangling / F.lit(float(n))))
+        flows = inc.join(x, "product_id")
+        per_order = flows.groupBy("order_id").agg(F.sum("_x").alias("_s"))
+        inflow = flows.join(per_order, "order_id").groupBy("product_id") \
+                      .agg(F.sum(F.col("_s") - F.col("_x")).alias("_in"))
+        new_rank = (F.lit((1 - damping) / n) + F.lit(damping) * (
+            F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n)))
         updated = (ranks.join(inflow, "product_id", "left")
                    .select("product_id", "_w", "_deg", F.col("rank").alias("_old"), new_rank.alias("rank"))
                    .checkpoint(eager=True))
-        change = updated.select(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        stats = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
+                            F.sum(F.when(F.col("_w") == 0, F.col("rank"))).alias("dangling")).first()
         ranks = updated.drop("_old")
-        if change is None or change < tolerance:
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] is None or stats["change"] < tolerance:
             break
     return ranks.select("product_id", "rank")
 

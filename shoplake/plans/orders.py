@@ -125,6 +125,22 @@ def order_shipping_weight(shop: Shop) -> DataFrame:
     return per_order.join(shop.orders.select("order_id"), "order_id", "left_semi")
 
 
+def late_landing_rate_by_month(shop: Shop, max_delay: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Per order month: distinct timed orders, how many reached the export later
+    than ``max_delay``, that share, and the longest delay in seconds."""
+    raw = shop.raw.orders.select("id", "order_date", "landed_at").distinct()
+    timed = raw.select(parse_iso_timestamp("order_date", "orders.order_date").alias("order_time"),
+                       F.col("landed_at").cast("timestamp_ntz").alias("landed_at")) \
+               .where(F.col("order_time").isNotNull())
+    delay = F.expr("timestampdiff(SECOND, order_time, landed_at)")
+    late = F.col("landed_at") > F.col("order_time") + F.expr(f"INTERVAL {int(max_delay.total_seconds())} SECONDS")
+    out = timed.groupBy(month_start("order_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_orders"),
+        F.max(delay).cast("bigint").alias("max_delay_seconds"))
+    return out.withColumn("late_share", F.col("late_orders") / F.col("orders"))
+
+
 PERCENTILES = (0.5, 0.9, 0.99)
 
 
@@ -248,3 +264,14 @@ ps AS (SELECT * FROM (VALUES (0.5), (0.9), (0.99)) AS ps(p))
 SELECT CAST(ps.p AS DOUBLE) AS p, r.v AS value
 FROM ps, n, r WHERE r.rn = CAST(ceil(ps.p * n.n) AS BIGINT)
 """
+
+LATE_LANDING_RATE_BY_MONTH_SQL = """
+WITH o AS (SELECT DISTINCT id, order_date, landed_at FROM shop_orders),
+t AS (SELECT CAST(replace(order_date, 'T', ' ') AS TIMESTAMP) AS order_time, CAST(landed_at AS TIMESTAMP) AS landed_at
+      FROM o WHERE order_date IS NOT NULL)
+SELECT CAST(date_trunc('month', order_time) AS DATE) AS month, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE landed_at > order_time + INTERVAL 24 HOURS) AS BIGINT) AS late_orders,
+       CAST(max(datediff('second', order_time, landed_at)) AS BIGINT) AS max_delay_seconds,
+       count(*) FILTER (WHERE landed_at > order_time + INTERVAL 24 HOURS) / count(*) AS late_share
+FROM t GROUP BY 1
+"""

@@ -11,7 +11,8 @@ from shoplake import schema as S
 from shoplake.functions.columns import parse_iso_timestamp
 from shoplake.operators.integrity import foreign_key_violations, primary_key_violations
 from shoplake.operators.lookups import fill_from_lookup, latest_mapping, remap_key
-from shoplake.operators.numbering import number_in_file_order
+from shoplake.functions.columns import parse_timestamp
+from shoplake.operators.numbering import number_by_order, number_in_file_order
 from shoplake.operators.ranking import count_strictly_better, running_total
 from shoplake.operators.typing import cast_to_schema
 from shoplake.sources.exports import read_with_position
@@ -115,3 +116,20 @@ def test_count_strictly_better_shares_ties(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (3, 7), (4, 1)], "id long, v long")
     got = {r.id: r.b for r in count_strictly_better(df, "v", True, "b").collect()}
     assert got == {3: 0, 1: 1, 2: 1, 4: 3}
+
+
+def test_number_by_order_is_gap_free(spark):
+    rows = [(i, random.Random(i).randint(0, 9)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, g long")
+    got = {r.id: r.n for r in number_by_order(df, [F.col("g").asc(), F.col("id").desc()], "n").collect()}
+    expected = {i: k + 1 for k, (i, _) in enumerate(sorted(rows, key=lambda t: (t[1], -t[0])))}
+    assert got == expected
+
+
+def test_parse_timestamp_with_a_pattern(spark):
+    df = spark.createDataFrame([("01/03/2024 10:00",), (None,)], "t string")
+    got = [r[0] for r in df.select(parse_timestamp("t", "dd/MM/yyyy HH:mm")).collect()]
+    assert got == [dt.datetime(2024, 3, 1, 10, 0), None]
+    with pytest.raises(Exception):
+        spark.createDataFrame([("2024-03-01",)], "t string").select(parse_timestamp("t", "dd/MM/yyyy HH:mm")) \
+            .collect()
