@@ -102,9 +102,10 @@ def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float
 
     The incidence stays hash-partitioned on order_id, so the per-order sums
     and the join back to the incidence need no shuffle; each round moves only
-    per-product partial sums. The start vector is the weighted degree (the
-    fixed point of an undirected graph without teleport), which is already
-    close to the answer. Rounds stop when no rank moves by more than
+    per-product partial sums. Ranks start uniform, which already gives every
+    connected component its final share of the total (proportional to its
+    size), so only the spread inside components has to converge. Rounds stop
+    when no rank moves by more than
     ``tolerance`` relative; the remaining error is then at most
     tolerance * damping / (1 - damping), below 1e-7 by default.
     """
@@ -113,11 +114,8 @@ def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float
     inc = inc.join(sizes, "order_id").checkpoint(eager=True)
     verts = (inc.groupBy("product_id")
              .agg(F.sum(F.col("_m") - 1).alias("_w"), F.count(F.lit(1)).alias("_deg")))
-    totals = verts.agg(F.count(F.lit(1)).alias("n"), F.sum("_w").alias("w")).first()
-    n, total_w = totals["n"], float(totals["w"] or 0)
-    start = F.lit((1 - damping) / n) + (F.lit(damping) * F.col("_w") / F.lit(total_w) if total_w > 0
-                                        else F.lit(damping / n))
-    ranks = verts.withColumn("rank", start).checkpoint(eager=True)
+    n = verts.count()
+    ranks = verts.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling = ranks.where(F.col("_w") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         share = F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
@@ -129,8 +127,8 @@ def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float
         new_rank = (F.lit((1 - damping) / n) + F.lit(damping) * (
             F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n)))
         updated = (ranks.join(inflow, "product_id", "left")
-                   .select("product_id", "_w", "_deg", F.col("rank").alias("_old"), new_rank.alias("rank"))
-                   .checkpoint(eager=True))
+                   .select("product_id", "_w", "_deg", F.col("rank").alias("_old"), new_rank.alias("rank")))
+        updated = updated.checkpoint(eager=True)
         stats = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
                             F.sum(F.when(F.col("_w") == 0, F.col("rank"))).alias("dangling")).first()
         ranks = updated.drop("_old")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import line_revenue, year_of
+from shoplake.operators.sizing import broadcast_if_small
 from shoplake.plans import prepare as P
 from shoplake.sources.exports import export_path, read_export, read_with_position
 
@@ -124,19 +125,27 @@ class Shop:
     # ---- shared derivations -----------------------------------------------
     @cached_property
     def latest_details(self) -> DataFrame:
-        """Per product: its last detail row in file order, and how many it has."""
+        """Per product: its last detail row in file order, and how many it has.
+
+        Broadcast when a bounded check shows it is small."""
         d = self.product_details
-        return d.groupBy("product_id").agg(
+        return broadcast_if_small(d.groupBy("product_id").agg(
             F.max_by(F.struct("stock", "rating", "weight"), "product_details_id").alias("_last"),
             F.count(F.lit(1)).alias("detail_rows"),
-        ).select("product_id", "_last.stock", "_last.rating", "_last.weight", "detail_rows")
+        ).select("product_id", "_last.stock", "_last.rating", "_last.weight", "detail_rows"))
 
     @cached_property
     def product_categories(self) -> DataFrame:
-        """product_id -> categoria for products whose category exists."""
+        """product_id -> categoria for products whose category exists.
+
+        Broadcast when a bounded check shows it is small: line rows then keep
+        their order_id partitioning through the product lookup, and per-order
+        aggregates after it need no further shuffle of lines. A large catalogue
+        stays a shuffle join, where adaptive execution splits a hot product.
+        """
         c = self.categories.select("category_id", F.col("name").alias("categoria"))
-        return self.products.select("product_id", "category_id").join(c, "category_id") \
-                            .select("product_id", "categoria")
+        return broadcast_if_small(self.products.select("product_id", "category_id").join(c, "category_id")
+                                  .select("product_id", "categoria"))
 
     @cached_property
     def categorized_lines(self) -> DataFrame:
