@@ -54,3 +54,16 @@ def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     cols = [c for c in df.columns if c not in (key, BATCH)]
     return (df.groupBy(key).agg(F.max_by(F.struct(*cols), BATCH).alias("_v"))
             .select(key, *[F.col(f"_v.{c}").alias(c) for c in cols]))
+
+
+def within_range_of(df: DataFrame, key: str, other: DataFrame, other_key: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``key`` lies within the min..max of ``other``'s keys.
+
+    Only such rows can match ``other`` in an equi-join. Ids grow over time, so
+    the range filter, pushed into the Parquet scan, lets row-group statistics
+    skip nearly all older stored data for a new micro-batch.
+    """
+    lo, hi = other.agg(F.min(other_key or key), F.max(other_key or key)).first()
+    if lo is None:
+        return df.limit(0)
+    return df.where(F.col(key).between(lo, hi))

@@ -5,7 +5,9 @@ rows), types rows exactly as the batch load does, and keeps a stored result
 current. Progress lives in the query's checkpoint folder; every micro-batch
 writes into its own ``batch_id=<n>`` folder with overwrite and reads earlier
 state only from ``batch_id < n``, so a stopped or failed job restarts without
-losing or double counting rows.
+losing or double counting rows. Lookups into earlier state are limited to the
+micro-batch's id range, which Parquet statistics turn into skipped row groups
+because ids grow over time.
 
 * ``ingest_orders`` / ``ingest_order_items``: write each id once.
 * ``customer_stats``: Spark's own state store keeps per-customer aggregates
@@ -27,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake import schema as S
 from shoplake.functions.columns import line_revenue, year_of
 from shoplake.plans.prepare import prepare_order_items, prepare_orders
-from shoplake.streaming.batches import latest_per_key, read_all, read_before, write_batch
+from shoplake.streaming.batches import latest_per_key, read_all, read_before, within_range_of, write_batch
 
 ORDER_STATE = T.StructType([f for f in S.ORDERS.schema.fields])
 LINE_STATE = T.StructType([f for f in S.ORDER_ITEMS.schema.fields])
@@ -58,9 +60,10 @@ def _ingest(stream: DataFrame, key: str, schema: T.StructType, target: str, chec
             available_now: bool) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates([key])
-        stored = read_before(spark, target, batch_id, schema).select(key)
+        fresh = batch.dropDuplicates([key]).persist()
+        stored = within_range_of(read_before(spark, target, batch_id, schema).select(key), key, fresh)
         write_batch(fresh.join(stored, key, "left_anti").select(*schema.fieldNames()), target, batch_id)
+        fresh.unpersist()
 
     return _start(stream, handle, checkpoint, available_now)
 
@@ -140,8 +143,10 @@ def _new_rows(batch: DataFrame, batch_id: int, orders_root: str, lines_root: str
     l_new = batch.where(F.col("kind") == "l").select(*LINE_STATE.fieldNames()).dropDuplicates(["order_items_id"])
     o_old = read_before(spark, orders_root, batch_id, ORDER_STATE)
     l_old = read_before(spark, lines_root, batch_id, LINE_STATE)
-    write_batch(o_new.join(o_old.select("order_id"), "order_id", "left_anti"), orders_root, batch_id)
-    write_batch(l_new.join(l_old.select("order_items_id"), "order_items_id", "left_anti"), lines_root, batch_id)
+    o_seen = within_range_of(o_old.select("order_id"), "order_id", o_new)
+    l_seen = within_range_of(l_old.select("order_items_id"), "order_items_id", l_new)
+    write_batch(o_new.join(o_seen, "order_id", "left_anti"), orders_root, batch_id)
+    write_batch(l_new.join(l_seen, "order_items_id", "left_anti"), lines_root, batch_id)
     o_add = spark.read.schema(ORDER_STATE).parquet(f"{orders_root}/batch_id={batch_id}")
     l_add = spark.read.schema(LINE_STATE).parquet(f"{lines_root}/batch_id={batch_id}")
     return o_old, l_old, o_add, l_add
@@ -187,9 +192,10 @@ def revenue_by_category_year(spark: SparkSession, orders_landing: str, lines_lan
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         o_old, l_old, o_add, l_add = _new_rows(batch, batch_id, orders_root, lines_root)
-        o_all = o_old.unionByName(o_add)
+        o_all = within_range_of(o_old, "order_id", l_add).unionByName(o_add)
         matched = (l_add.join(o_all.select("order_id", "created_at"), "order_id")
-                   .unionByName(l_old.join(o_add.select("order_id", "created_at"), "order_id")))
+                   .unionByName(within_range_of(l_old, "order_id", o_add)
+                                .join(o_add.select("order_id", "created_at"), "order_id")))
         contrib = (matched.join(product_categories, "product_id")
                    .select("categoria", year_of("created_at").alias("anio"), "order_id", "quantity",
                            line_revenue().alias("revenue")))
@@ -249,9 +255,10 @@ def order_reconciliation(spark: SparkSession, orders_landing: str, lines_landing
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         o_old, l_old, o_add, l_add = _new_rows(batch, batch_id, orders_root, lines_root)
-        touched = o_add.select("order_id").unionByName(l_add.select("order_id")).distinct()
-        lines = l_old.unionByName(l_add).join(touched, "order_id", "left_semi")
-        orders = o_old.unionByName(o_add).join(touched, "order_id", "left_semi")
+        touched = o_add.select("order_id").unionByName(l_add.select("order_id")).distinct().persist()
+        lines = within_range_of(l_old, "order_id", touched).unionByName(l_add).join(touched, "order_id", "left_semi")
+        orders = within_range_of(o_old, "order_id", touched).unionByName(o_add) \
+            .join(touched, "order_id", "left_semi")
         totals = lines.groupBy("order_id").agg(F.countDistinct("product_id").alias("items_distintos"),
                                                F.sum(line_revenue()).alias("suma_lineas"))
         gap = F.abs(F.col("suma_lineas") - F.col("total_amount"))
@@ -259,6 +266,7 @@ def order_reconciliation(spark: SparkSession, orders_landing: str, lines_landing
             "order_id", "items_distintos", "suma_lineas", "total_amount",
             F.when(gap < F.lit(0.01).cast("decimal(3,2)"), "OK").otherwise("DISCREPANCIA").alias("validacion"))
         write_batch(verdicts, verdict_root, batch_id)
+        touched.unpersist()
 
     return _start(event_stream(spark, orders_landing, lines_landing, files_per_batch), handle, checkpoint,
                   available_now)

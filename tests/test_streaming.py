@@ -1,6 +1,8 @@
 """Streaming jobs over landings written by the tests: results after a stop and
 restart equal the batch answers on the same rows."""
 
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -92,3 +94,20 @@ def test_hourly_counts_never_exceed_batch(spark, small, tmp_dir):
              .groupBy(F.date_trunc("hour", "created_at").alias("h")).count())
     joined = got.join(batch, got.hour_start == batch.h.cast("timestamp_ntz"))
     assert joined.where(F.col("orders") > F.col("count")).count() == 0
+
+
+def test_replayed_micro_batch_is_not_counted_twice(spark, small, tmp_dir):
+    go = land(spark, small, "shop_orders", f"{tmp_dir}/land")
+    go(0, 4)
+    streams.ingest_orders(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    # Forget that the last micro-batch committed, as after a crash between its
+    # write and its commit; the restart runs it again.
+    commits = f"{tmp_dir}/ck/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    streams.ingest_orders(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    got = streams.read_ingested(spark, f"{tmp_dir}/out", streams.ORDER_STATE)
+    assert got.count() == got.select("order_id").distinct().count()
+    assert rows(got) == rows(Shop.from_exports(spark, small).orders)
