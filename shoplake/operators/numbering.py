@@ -51,3 +51,11 @@ def number_by_order(df: DataFrame, order: list, name: str = "row_number") -> Dat
     """
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
     return running_total(ones, order, "_one", name).drop("_one")
+
+
+def add_surrogate_key(df: DataFrame, name: str, order_by: list | None = None) -> DataFrame:
+    """Gap-free key 1..n: in file order by default (``df`` must carry file
+    positions), else following ``order_by`` (a total order)."""
+    if order_by is None:
+        return number_in_file_order(df, name)
+    return number_by_order(df, order_by, name)

@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # Streaming state (seen ids, per-customer aggregates) kept on local disk
+    # per executor instead of the JVM heap, so it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
