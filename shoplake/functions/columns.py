@@ -58,15 +58,20 @@ def year_range(ts: str | Column, year: int) -> Column:
     return (c >= start) & (c < end)
 
 
+# White space: ASCII spacing characters plus every Unicode separator
+# (no-break space, ideographic space, line and paragraph separators).
+WHITE_SPACE = r"[\s\p{Z}]"
+
+
 def name_key(c: str | Column) -> Column:
     """Name without outer white space, inner runs collapsed, Unicode lower case."""
-    stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(stripped, r"\s+", " "))
+    stripped = F.regexp_replace(_col(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.lower(F.regexp_replace(stripped, rf"{WHITE_SPACE}+", " "))
 
 
 def email_key(c: str | Column) -> Column:
     """E-mail trimmed of surrounding white space, Unicode lower case."""
-    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(_col(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", ""))
 
 
 def email_domain(c: str | Column) -> Column:

@@ -133,3 +133,10 @@ def test_parse_timestamp_with_a_pattern(spark):
     with pytest.raises(Exception):
         spark.createDataFrame([("2024-03-01",)], "t string").select(parse_timestamp("t", "dd/MM/yyyy HH:mm")) \
             .collect()
+
+
+def test_name_and_email_keys_ignore_any_white_space(spark):
+    from shoplake.functions.columns import email_key, name_key
+    df = spark.createDataFrame([("  ÉVA  de　la  Cruz\t", " Ana@Example.COM ")], "n string, e string")
+    row = df.select(name_key("n").alias("n"), email_key("e").alias("e")).first()
+    assert (row.n, row.e) == ("éva de la cruz", "ana@example.com")
