@@ -65,3 +65,16 @@ def test_units_agree_between_category_reports(spark, data_dir):
     per_cat = {r[0]: r[1] for r in yearly}
     lines = shop.order_lines.join(shop.product_categories, "product_id").groupBy("categoria").sum("quantity")
     assert per_cat == {r[0]: r[1] for r in lines.collect()}
+
+
+@pytest.mark.parametrize("name", ["order_hourly_pattern", "revenue_by_category_month", "late_landed_orders",
+                                  "rfm_scores", "estimated_delivery_dates", "days_to_first_order"])
+def test_same_result_in_any_session_time_zone(spark, data_dir, name):
+    results = []
+    for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            results.append(as_set(getattr(jobs, name)(spark, f"{data_dir}/sf0.001").collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] == results[2]
