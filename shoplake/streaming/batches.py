@@ -1,52 +1,67 @@
-"""Helpers for exactly-once micro-batch writes.
-
-Every micro-batch writes into its own ``batch_id=<n>`` folder with overwrite,
-and reads earlier state with ``batch_id < n``. If a batch is replayed after a
-failure, it rewrites its own folder from the same input and ignores anything a
-failed attempt left behind, so the stored result never counts a row twice.
+"""Exactly-once micro-batch writes without deleting anything.
+
+Each attempt at micro-batch ``n`` writes a fresh folder
+``batch_id=<n>/attempt=<id>`` and then records ``(n, id)`` in an append-only
+attempt log (``_attempts``, hidden from the data scan). Readers keep, per
+batch, one logged attempt. A crash before the log entry leaves an unlogged
+folder that readers ignore; a replay after a crash writes and logs a new
+attempt with the same rows (the replay reads the same input and the same
+earlier state), so whichever logged attempt is read, nothing is counted twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+LOG_SCHEMA = T.StructType([T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{BATCH}={batch_id}"
-
+def _log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_attempts"
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
-
-def read_before(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """All rows written by batches before ``batch_id`` (empty if none yet)."""
-    if not _exists(spark, root):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(_with_batch(schema)).parquet(root)
-    return df.where(F.col(BATCH) < batch_id).drop(BATCH)
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one attempt of a micro-batch and log it; returns the folder written."""
+    path = f"{root.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    entry = df.sparkSession.createDataFrame([(batch_id, path.rsplit("=", 1)[-1])], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(_log_path(root))
+    return path
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+    """One logged attempt per batch (the smallest id), or None before any."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
+    except AnalysisException:
+        return None
+    return log.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
 
 
 def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Every committed row, with the batch that wrote it."""
-    if not _exists(spark, root):
-        return spark.createDataFrame([], _with_batch(schema))
-    return spark.read.schema(_with_batch(schema)).parquet(root)
+    committed = _committed(spark, root)
+    if committed is None:
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]))
+    data = spark.read.schema(_with_batch(schema)).option("basePath", root).parquet(root)
+    # One row per micro-batch: a small table, broadcast to filter the scan.
+    return data.join(F.broadcast(committed), [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+
+
+def read_before(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """All committed rows written by batches before ``batch_id`` (empty if none)."""
+    return read_all(spark, root, schema).where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:

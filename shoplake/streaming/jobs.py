@@ -2,10 +2,11 @@
 
 Each job reads a landing folder as a file stream (new Parquet files are new
 rows), types rows exactly as the batch load does, and keeps a stored result
-current. Progress lives in the query's checkpoint folder; every micro-batch
-writes into its own ``batch_id=<n>`` folder with overwrite and reads earlier
-state only from ``batch_id < n``, so a stopped or failed job restarts without
-losing or double counting rows. Lookups into earlier state are limited to the
+current. Progress lives in the query's checkpoint folder; every attempt at a
+micro-batch writes a fresh ``batch_id=<n>/attempt=<id>`` folder, logged once
+complete, and reads earlier state only from committed ``batch_id < n`` (see
+:mod:`shoplake.streaming.batches`), so a stopped or failed job restarts
+without losing or double counting rows, and nothing is ever deleted. Lookups into earlier state are limited to the
 micro-batch's id range, which Parquet statistics turn into skipped row groups
 because ids grow over time.
 
@@ -145,10 +146,10 @@ def _new_rows(batch: DataFrame, batch_id: int, orders_root: str, lines_root: str
     l_old = read_before(spark, lines_root, batch_id, LINE_STATE)
     o_seen = within_range_of(o_old.select("order_id"), "order_id", o_new)
     l_seen = within_range_of(l_old.select("order_items_id"), "order_items_id", l_new)
-    write_batch(o_new.join(o_seen, "order_id", "left_anti"), orders_root, batch_id)
-    write_batch(l_new.join(l_seen, "order_items_id", "left_anti"), lines_root, batch_id)
-    o_add = spark.read.schema(ORDER_STATE).parquet(f"{orders_root}/batch_id={batch_id}")
-    l_add = spark.read.schema(LINE_STATE).parquet(f"{lines_root}/batch_id={batch_id}")
+    o_path = write_batch(o_new.join(o_seen, "order_id", "left_anti"), orders_root, batch_id)
+    l_path = write_batch(l_new.join(l_seen, "order_items_id", "left_anti"), lines_root, batch_id)
+    o_add = spark.read.schema(ORDER_STATE).parquet(o_path)
+    l_add = spark.read.schema(LINE_STATE).parquet(l_path)
     return o_old, l_old, o_add, l_add
 
 
@@ -202,8 +203,8 @@ def revenue_by_category_year(spark: SparkSession, orders_landing: str, lines_lan
         seen = read_before(spark_, pairs_root, batch_id, GROUP_ORDERS)
         pairs = contrib.select(*GROUP_KEYS, "order_id").distinct()
         cond = _null_safe(pairs, seen, GROUP_KEYS) & (pairs["order_id"] == seen["order_id"])
-        write_batch(pairs.join(seen, cond, "left_anti"), pairs_root, batch_id)
-        new_pairs = spark_.read.schema(GROUP_ORDERS).parquet(f"{pairs_root}/batch_id={batch_id}")
+        pairs_path = write_batch(pairs.join(seen, cond, "left_anti"), pairs_root, batch_id)
+        new_pairs = spark_.read.schema(GROUP_ORDERS).parquet(pairs_path)
         sums = contrib.groupBy(*GROUP_KEYS).agg(F.sum("quantity").alias("_du"), F.sum("revenue").alias("_dr"))
         counts = new_pairs.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_dp"))
         delta = sums.join(counts, _null_safe(sums, counts, GROUP_KEYS), "full").select(
