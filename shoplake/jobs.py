@@ -250,6 +250,10 @@ def unit_price_vs_list_price(spark: SparkSession, export_dir: str) -> DataFrame:
     return products.unit_price_vs_list_price(_shop(spark, export_dir))
 
 
+def discount_depth_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
+    return products.discount_depth_by_category(_shop(spark, export_dir))
+
+
 def stock_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
     return products.stock_coverage(_shop(spark, export_dir))
 

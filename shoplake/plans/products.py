@@ -92,6 +92,27 @@ def product_details_coverage(shop: Shop) -> DataFrame:
             .where((F.col("detail_rows") != 1) | ~F.col("in_catalog")))
 
 
+def discount_depth_by_category(shop: Shop) -> DataFrame:
+    """Per category name: line value charged, the same units at list price, and
+    the share given away as discount (1 - charged / at list).
+
+    Only lines with quantity, unit price and a list price count. Lines are summed
+    per product first (the list price is fixed per product), so a hot product is
+    one pre-combined row before the join.
+    """
+    priced = (shop.items.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+                               & F.col("product_id").isNotNull())
+              .groupBy("product_id").agg(F.sum("quantity").alias("_units"), F.sum(line_revenue()).alias("_charged")))
+    listed = priced.join(shop.products.where(F.col("price").isNotNull()).select("product_id", "price"), "product_id")
+    per_cat = (listed.join(shop.product_categories, "product_id")
+               .groupBy("categoria")
+               .agg(F.sum("_charged").cast("decimal(31,2)").alias("charged_usd"),
+                    F.sum(F.col("_units") * F.col("price")).cast("decimal(31,2)").alias("list_value_usd")))
+    share = F.when(F.col("list_value_usd") == 0, None) \
+             .otherwise(1 - F.col("charged_usd").cast("double") / F.col("list_value_usd").cast("double"))
+    return per_cat.withColumn("discount_share", share)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 UNIT_PRICE_VS_LIST_PRICE_SQL = _P + """
@@ -151,3 +172,15 @@ a AS (SELECT coalesce(d.product_id, p.id) AS product_id, CAST(coalesce(d.n, 0) A
       FROM d FULL OUTER JOIN shop_products p ON d.product_id = p.id)
 SELECT * FROM a WHERE detail_rows <> 1 OR NOT in_catalog
 """
+
+DISCOUNT_DEPTH_BY_CATEGORY_SQL = _P + """
+SELECT pc.categoria, CAST(sum(i.quantity * i.unit_price) AS DECIMAL(31,2)) AS charged_usd,
+       CAST(sum(i.quantity * p.price) AS DECIMAL(31,2)) AS list_value_usd,
+       CASE WHEN sum(i.quantity * p.price) = 0 THEN NULL
+            ELSE 1 - CAST(sum(i.quantity * i.unit_price) AS DOUBLE) / CAST(sum(i.quantity * p.price) AS DOUBLE) END
+         AS discount_share
+FROM p_items i JOIN p_products p ON i.product_id = p.product_id
+JOIN p_product_categories pc ON i.product_id = pc.product_id
+WHERE i.quantity IS NOT NULL AND i.unit_price IS NOT NULL AND p.price IS NOT NULL
+GROUP BY 1
+"""
