@@ -136,3 +136,13 @@ def test_prepared_keys_follow_file_order(spark, tmp_dir):
     assert [tuple(r) for r in shop.country_code_map.orderBy("country_code").collect()] == [("AA", 1), ("NA", 2)]
     assert shop.shipping_regions.select("shipping_regions_id", "country_code").collect()[0] == (1, 2)
     assert shop.orders_all.where(F.col("order_id") == 101).first().created_at == T(2024, 2, 3)
+
+
+def test_bad_text_anywhere_fails_before_any_write(spark, tmp_dir):
+    write_exports(spark, f"{tmp_dir}/in")
+    bad = spark.createDataFrame([(3, "Cy", "c@example.com", "yesterday", "AA")],
+                                "id bigint, name string, email string, created_at string, country_code string")
+    bad.coalesce(1).write.mode("append").parquet(export_path(f"{tmp_dir}/in", "shop_users"))
+    with pytest.raises(Exception):
+        load_shop(spark, Shop.from_exports(spark, f"{tmp_dir}/in"), "load_bad_text", location=f"{tmp_dir}/wh")
+    assert sum(stored_counts(spark, "load_bad_text").values()) == 0
