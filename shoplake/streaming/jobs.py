@@ -284,7 +284,9 @@ def hourly_orders(spark: SparkSession, landing: str, target: str, checkpoint: st
                   files_per_batch: int = 1) -> StreamingQuery:
     """Orders per hour of order time. Rows whose order time is older than the
     watermark (latest order time seen minus ``max_lateness``) when they land are
-    dropped; each hour is written once, when the watermark passes it."""
+    dropped; each hour is written once, when the watermark passes it. As Spark
+    does for chained stateful operators, rows are judged late against the
+    watermark of the micro-batch before, and hours are closed with the current one."""
     # Watermarks need a zoned timestamp; order times are zoneless, so they are
     # read in the session zone (UTC) and the hour bounds converted back.
     counts = (order_stream(spark, landing, files_per_batch)

@@ -111,3 +111,23 @@ def test_replayed_micro_batch_is_not_counted_twice(spark, small, tmp_dir):
     got = streams.read_ingested(spark, f"{tmp_dir}/out", streams.ORDER_STATE)
     assert got.count() == got.select("order_id").distinct().count()
     assert rows(got) == rows(Shop.from_exports(spark, small).orders)
+
+
+def test_watermark_drops_rows_that_land_too_late(spark, tmp_dir):
+    # Made-up orders in three landings; the watermark trails the latest order time by 2 hours.
+    import datetime as dt
+    from decimal import Decimal as D
+    schema = "id bigint, order_date string, total_amount decimal(10,2), user_id bigint, landed_at timestamp_ntz"
+    # Late rows are judged against the watermark of the micro-batch before, so
+    # the 09:40 order in the third landing meets a watermark of 10:30.
+    landings = [
+        [(1, "2024-01-01 10:05:00"), (2, "2024-01-01 10:10:00"), (3, "2024-01-01 12:30:00")],
+        [(5, "2024-01-01 11:15:00"), (6, "2024-01-01 15:00:00")],
+        [(4, "2024-01-01 09:40:00"), (7, "2024-01-01 16:30:00"), (8, "2024-01-01 18:00:00")],
+    ]
+    for i, rows in enumerate(landings):
+        full = [(k, t, D("1.00"), 1, dt.datetime(2024, 1, 2)) for k, t in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.parquet(f"{tmp_dir}/land/chunk-{i}")
+    streams.hourly_orders(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    got = {(r.hour_start.hour, r.orders) for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
+    assert got == {(10, 2), (11, 1), (12, 1), (15, 1)}
