@@ -34,16 +34,21 @@ def running_total(df: DataFrame, order: list[Column], value: str, name: str,
             .drop(_PART, "_local", "_offset"))
 
 
-def count_strictly_better(df: DataFrame, column: str, higher_is_better: bool, name: str) -> DataFrame:
-    """Add ``name`` = number of rows whose ``column`` is strictly better.
+def strictly_better_counts(df: DataFrame, column: str, higher_is_better: bool, name: str) -> DataFrame:
+    """One row per distinct ``column`` value with ``name`` = number of rows of
+    ``df`` whose value is strictly better.
 
     Rows are first collapsed to one row per distinct value, so tied values share
     one count and a value held by many rows is a single row in the ranking pass.
     """
     hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     key = F.col(column).desc() if higher_is_better else F.col(column).asc()
-    ranked = running_total(hist, [key], "_n", name, inclusive=False).drop("_n")
-    return df.join(ranked, column)
+    return running_total(hist, [key], "_n", name, inclusive=False).drop("_n")
+
+
+def count_strictly_better(df: DataFrame, column: str, higher_is_better: bool, name: str) -> DataFrame:
+    """Add ``name`` = number of rows whose ``column`` is strictly better."""
+    return df.join(strictly_better_counts(df, column, higher_is_better, name), column)
 
 
 def quintile_score(better: Column, n: Column) -> Column:
