@@ -59,6 +59,21 @@ def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return data.join(F.broadcast(committed), [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
+def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest committed batch id (below ``before`` if given), from the log alone."""
+    committed = _committed(spark, root)
+    if committed is None:
+        return None
+    if before is not None:
+        committed = committed.where(F.col(BATCH) < before)
+    return committed.agg(F.max(BATCH)).first()[0]
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The committed rows of one batch (the scan is pruned to its folder)."""
+    return read_all(spark, root, schema).where(F.col(BATCH) == batch_id).drop(BATCH)
+
+
 def read_before(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """All committed rows written by batches before ``batch_id`` (empty if none)."""
     return read_all(spark, root, schema).where(F.col(BATCH) < batch_id).drop(BATCH)

@@ -30,7 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake import schema as S
 from shoplake.functions.columns import line_revenue, year_of
 from shoplake.plans.prepare import prepare_order_items, prepare_orders
-from shoplake.streaming.batches import latest_per_key, read_all, read_before, within_range_of, write_batch
+from shoplake.streaming.batches import (latest_batch, latest_per_key, read_all, read_batch, read_before,
+                                        within_range_of, write_batch)
 
 ORDER_STATE = T.StructType([f for f in S.ORDERS.schema.fields])
 LINE_STATE = T.StructType([f for f in S.ORDER_ITEMS.schema.fields])
@@ -210,8 +211,7 @@ def revenue_by_category_year(spark: SparkSession, orders_landing: str, lines_lan
         delta = sums.join(counts, _null_safe(sums, counts, GROUP_KEYS), "full").select(
             F.coalesce(sums["categoria"], counts["categoria"]).alias("categoria"),
             F.coalesce(sums["anio"], counts["anio"]).alias("anio"), "_du", "_dr", "_dp")
-        before = read_before(spark_, result_root, batch_id, REVENUE_RESULT)
-        prev = _latest_snapshot(before, result_root, batch_id, spark_)
+        prev = _latest_snapshot(spark_.createDataFrame([], REVENUE_RESULT), result_root, batch_id, spark_)
         merged = prev.join(delta, _null_safe(prev, delta, GROUP_KEYS), "full").select(
             F.coalesce(prev["categoria"], delta["categoria"]).alias("categoria"),
             F.coalesce(prev["anio"], delta["anio"]).alias("anio"),
@@ -228,18 +228,19 @@ def revenue_by_category_year(spark: SparkSession, orders_landing: str, lines_lan
 
 
 def _latest_snapshot(before: DataFrame, root: str, batch_id: int, spark: SparkSession) -> DataFrame:
-    """The result table as the newest earlier batch left it."""
-    history = read_all(spark, root, REVENUE_RESULT).where(F.col("batch_id") < batch_id)
-    last = history.select(F.max("batch_id")).first()[0]
+    """The result table as the newest earlier batch left it (read from that batch only)."""
+    last = latest_batch(spark, root, batch_id)
     if last is None:
         return before.limit(0)
-    return history.where(F.col("batch_id") == last).drop("batch_id")
+    return read_batch(spark, root, last, REVENUE_RESULT)
 
 
 def read_revenue_by_category_year(spark: SparkSession, state: str) -> DataFrame:
-    history = read_all(spark, f"{state}/result", REVENUE_RESULT)
-    last = history.select(F.max("batch_id")).first()[0]
-    return history.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    root = f"{state}/result"
+    last = latest_batch(spark, root)
+    if last is None:
+        return spark.createDataFrame([], REVENUE_RESULT)
+    return read_batch(spark, root, last, REVENUE_RESULT)
 
 
 RECONCILIATION = T.StructType([
