@@ -41,12 +41,12 @@ def _stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_b
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def order_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def order_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
     """Landed order rows, typed as the batch load types them."""
     return prepare_orders(_stream(spark, landing, S.RAW_ORDERS, files_per_batch))
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
     """Landed order lines, typed as the batch load types them."""
     return prepare_order_items(_stream(spark, landing, S.RAW_ORDER_ITEMS, files_per_batch))
 
@@ -71,14 +71,14 @@ def _ingest(stream: DataFrame, key: str, schema: T.StructType, target: str, chec
 
 
 def ingest_orders(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                  available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                  available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Append each order id to ``target`` once (re-exported copies are skipped)."""
     return _ingest(order_stream(spark, landing, files_per_batch), "order_id", ORDER_STATE, target,
                    checkpoint, available_now)
 
 
 def ingest_order_items(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                       available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                       available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Append each line id to ``target`` once; lines of unseen orders are kept."""
     return _ingest(line_stream(spark, landing, files_per_batch), "order_items_id", LINE_STATE, target,
                    checkpoint, available_now)
@@ -97,7 +97,7 @@ CUSTOMER_STATS = T.StructType([
 
 
 def customer_stats(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                   available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                   available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Orders, spend, first and last order per customer, updated as orders land."""
     stats = (order_stream(spark, landing, files_per_batch)
              .dropDuplicates(["order_id"])
@@ -122,7 +122,7 @@ def read_customer_stats(spark: SparkSession, target: str) -> DataFrame:
 
 # ---- orders and lines together ------------------------------------------------------
 def event_stream(spark: SparkSession, orders_landing: str, lines_landing: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = 100) -> DataFrame:
     """Orders and lines as one stream of tagged rows (``kind`` 'o' or 'l')."""
     def null(t: str) -> Column:
         return F.lit(None).cast(t)
@@ -182,7 +182,7 @@ def _add(a: str, b: str) -> Column:
 
 def revenue_by_category_year(spark: SparkSession, orders_landing: str, lines_landing: str,
                              product_categories: DataFrame, state: str, checkpoint: str,
-                             available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                             available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Keep orders, units and line revenue per category name and year current.
 
     ``product_categories`` (product_id -> categoria) is static. A line counts
@@ -251,7 +251,7 @@ RECONCILIATION = T.StructType([
 
 
 def order_reconciliation(spark: SparkSession, orders_landing: str, lines_landing: str, state: str,
-                         checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                         checkpoint: str, available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Revise each order's OK / DISCREPANCIA verdict whenever its order or a line arrives."""
     orders_root, lines_root, verdict_root = f"{state}/orders", f"{state}/lines", f"{state}/verdicts"
 
@@ -282,7 +282,7 @@ def read_order_reconciliation(spark: SparkSession, state: str) -> DataFrame:
 # ---- event-time windows with a watermark ---------------------------------------------
 def hourly_orders(spark: SparkSession, landing: str, target: str, checkpoint: str,
                   max_lateness: str = "2 hours", available_now: bool = True,
-                  files_per_batch: int = 1) -> StreamingQuery:
+                  files_per_batch: int = 100) -> StreamingQuery:
     """Orders per hour of order time. Rows whose order time is older than the
     watermark (latest order time seen minus ``max_lateness``) when they land are
     dropped; each hour is written once, when the watermark passes it. As Spark

@@ -128,6 +128,7 @@ def test_watermark_drops_rows_that_land_too_late(spark, tmp_dir):
     for i, rows in enumerate(landings):
         full = [(k, t, D("1.00"), 1, dt.datetime(2024, 1, 2)) for k, t in rows]
         spark.createDataFrame(full, schema).coalesce(1).write.parquet(f"{tmp_dir}/land/chunk-{i}")
-    streams.hourly_orders(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    streams.hourly_orders(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck",
+                          files_per_batch=1).awaitTermination()
     got = {(r.hour_start.hour, r.orders) for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
     assert got == {(10, 2), (11, 1), (12, 1), (15, 1)}
