@@ -50,7 +50,7 @@ def read_landed_payloads(spark: SparkSession, path: str) -> DataFrame:
 
     payload_id is the file's position by name, so later files win.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     positioned = files.select(F.col("value").alias("body"),
                               F.col("_metadata.file_path").alias("_file_path"),
                               F.lit(0).cast("bigint").alias("_row_index"))

@@ -140,3 +140,16 @@ def test_name_and_email_keys_ignore_any_white_space(spark):
     df = spark.createDataFrame([("  ÉVA  de　la  Cruz\t", " Ana@Example.COM ")], "n string, e string")
     row = df.select(name_key("n").alias("n"), email_key("e").alias("e")).first()
     assert (row.n, row.e) == ("éva de la cruz", "ana@example.com")
+
+
+def test_landed_payload_files_later_file_wins(spark, tmp_dir):
+    # Made-up catalog responses, one per file; file names give the landing order.
+    import os
+    from shoplake.sources.payloads import read_json_lookup
+    os.makedirs(f"{tmp_dir}/payloads")
+    with open(f"{tmp_dir}/payloads/2025-11-01.json", "w") as f:
+        f.write('[\n  {"slug": "toys", "name": "Toys", "rank": 1},\n  {"slug": "garden", "name": "Garden"}\n]\n')
+    with open(f"{tmp_dir}/payloads/2025-11-08.json", "w") as f:
+        f.write('[{"slug": "toys", "name": " Toys & Games ", "url": "x"}]')
+    got = dict(read_json_lookup(spark, f"{tmp_dir}/payloads").collect())
+    assert got == {"toys": " Toys & Games ", "garden": "Garden"}
