@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.lineage import checkpoint
+
 _PART = "_range_part"
 
 
@@ -22,7 +24,7 @@ def running_total(df: DataFrame, order: list[Column], value: str, name: str,
     (and this row too when ``inclusive``). ``order`` must be a total order
     (add a unique tie-breaker) for per-row totals to be well defined."""
     ranged = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = checkpoint(ranged)
     per_part = ranged.groupBy(_PART).agg(F.sum(value).alias("_part_total"))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(_PART, F.coalesce(F.sum("_part_total").over(earlier), F.lit(0)).alias("_offset"))

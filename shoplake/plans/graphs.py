@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.lineage import checkpoint
 from shoplake.plans.model import Shop
 
 
@@ -72,8 +73,8 @@ def copurchase_components(shop: Shop, max_rounds: int = 100) -> DataFrame:
     Min-label propagation over the order-product incidence with pointer
     jumping (a label's own label is also in the component), until no label moves.
     """
-    inc = incidence(shop).checkpoint(eager=True)
-    labels = inc.select("product_id").distinct().withColumn("label", F.col("product_id")).checkpoint(eager=True)
+    inc = checkpoint(incidence(shop))
+    labels = checkpoint(inc.select("product_id").distinct().withColumn("label", F.col("product_id")))
     for _ in range(max_rounds):
         order_label = inc.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("_ol"))
         via_orders = inc.join(order_label, "order_id").groupBy("product_id").agg(F.min("_ol").alias("_pl"))
@@ -82,7 +83,7 @@ def copurchase_components(shop: Shop, max_rounds: int = 100) -> DataFrame:
         parent = step.select(F.col("product_id").alias("label"), F.col("label").alias("_grand"))
         jumped = step.join(parent, "label", "left") \
                      .select("product_id", F.least("label", F.coalesce("_grand", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = checkpoint(jumped)
         moved = jumped.join(labels.select("product_id", F.col("label").alias("_old")), "product_id") \
                       .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
@@ -111,11 +112,11 @@ def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float
     """
     inc = incidence(shop).repartition("order_id")
     sizes = inc.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
-    inc = inc.join(sizes, "order_id").checkpoint(eager=True)
+    inc = checkpoint(inc.join(sizes, "order_id"))
     verts = (inc.groupBy("product_id")
              .agg(F.sum(F.col("_m") - 1).alias("_w"), F.count(F.lit(1)).alias("_deg")))
     n = verts.count()
-    ranks = verts.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    ranks = checkpoint(verts.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where(F.col("_w") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         share = F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
@@ -128,7 +129,7 @@ def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float
             F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n)))
         updated = (ranks.join(inflow, "product_id", "left")
                    .select("product_id", "_w", "_deg", F.col("rank").alias("_old"), new_rank.alias("rank")))
-        updated = updated.checkpoint(eager=True)
+        updated = checkpoint(updated)
         stats = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
                             F.sum(F.when(F.col("_w") == 0, F.col("rank"))).alias("dangling")).first()
         ranks = updated.drop("_old")
