@@ -153,3 +153,12 @@ def test_landed_payload_files_later_file_wins(spark, tmp_dir):
         f.write('[{"slug": "toys", "name": " Toys & Games ", "url": "x"}]')
     got = dict(read_json_lookup(spark, f"{tmp_dir}/payloads").collect())
     assert got == {"toys": " Toys & Games ", "garden": "Garden"}
+
+
+def test_add_surrogate_key_uses_file_order_unless_an_order_is_given(spark, tmp_dir):
+    from shoplake.operators.numbering import add_surrogate_key
+    spark.createDataFrame([(30,), (10,), (20,)], "v long").coalesce(1).write.parquet(f"{tmp_dir}/keys")
+    by_file = add_surrogate_key(read_with_position(spark, f"{tmp_dir}/keys"), "k")
+    assert sorted((r.v, r.k) for r in by_file.collect()) == [(10, 2), (20, 3), (30, 1)]
+    by_value = add_surrogate_key(spark.read.parquet(f"{tmp_dir}/keys"), "k", [F.col("v").asc()])
+    assert sorted((r.v, r.k) for r in by_value.collect()) == [(10, 1), (20, 2), (30, 3)]
