@@ -39,15 +39,15 @@ def final_messages(events: DataFrame) -> DataFrame:
     talk = Window.partitionBy("conv_id").orderBy(*order)
     line = Window.partitionBy("conv_id", "message")
     events = events.select("conv_id", "seq", "kind", "message", "role", F.coalesce("text", F.lit("")).alias("text"))
-    placed = events.withColumn("at", F.row_number().over(talk))
+    role = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("at"))).over(line)
+    placed = events.withColumn("at", F.row_number().over(talk)).withColumn("role", role)
     # The lowest message regenerated later on: all after it are gone, the message
     # itself goes on from its last start.
     later = talk.rowsBetween(1, Window.unboundedFollowing)
     redone = F.min(F.when(F.col("kind") == "regenerate", F.col("message"))).over(later)
     standing = placed.withColumn("redone", redone).where("redone is null or message < redone")
     begun = F.max(F.when(F.col("kind") != "delta", F.col("at"))).over(line)
-    role = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("at"))).over(line)
-    parts = standing.withColumns({"begun": begun, "role": role}).where("begun is null or at >= begun")
+    parts = standing.withColumn("begun", begun).where("begun is null or at >= begun")
     return (parts.groupBy("conv_id", "message")
             .agg(F.first("role").alias("role"),
                  F.array_sort(F.collect_list(F.struct("at", "text"))).alias("parts"))

@@ -26,6 +26,8 @@ from shoplake.session import shared_root
 _UNSEEN = re.compile(rb"<(script|style|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
 #: Pages' worth of belief that a host takes over from its domain, and a domain from all.
 PRIOR_PAGES = 5.0
+#: Pages' worth of belief that a declaration or an address names the page's language.
+PRIOR_TRUST = 8.0
 
 
 def language_model(docs: DataFrame, languages: list[str], sample_rows: int = 3000) -> TextClassifier:
@@ -36,14 +38,14 @@ def language_model(docs: DataFrame, languages: list[str], sample_rows: int = 300
 
 def _trust(rows: DataFrame, evidence: str, languages: list[str]) -> Column:
     """Per language the log probability that a page of it shows the value of
-    ``evidence``, from counts over all pages; 0 where there is none. The values are
-    the languages themselves, so the table has a row for each."""
+    ``evidence``, from counts over all pages and ``PRIOR_TRUST``; 0 where there is none.
+    The values are the languages themselves, so the table has a row for each."""
     counted = {r[evidence]: np.array(r["sums"], float) for r in rows.where(F.col(evidence).isNotNull()).groupBy(evidence).agg(
         F.array(*[F.sum(F.col("likely")[i]) for i in range(len(languages))]).alias("sums")).collect()}
-    total = sum(counted.values(), np.zeros(len(languages))) + len(languages)
+    total = sum(counted.values(), np.zeros(len(languages))) + len(languages) + PRIOR_TRUST
     shown = F.lit(None)
-    for value in languages:
-        logs = np.log((counted.get(value, 0) + np.ones(len(languages))) / total)
+    for k, value in enumerate(languages):
+        logs = np.log((counted.get(value, 0) + 1 + PRIOR_TRUST * (np.arange(len(languages)) == k)) / total)
         shown = F.when(F.col(evidence) == value, F.array(*map(F.lit, logs.tolist()))).otherwise(shown)
     return F.coalesce(shown, F.array(*[F.lit(0.0)] * len(languages)))
 

@@ -32,6 +32,14 @@ def with_text_column(docs: DataFrame, text_col: str, name: str, kind: DataType,
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, kind)]))
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of ``key``. All tasks together pass on
+    little more than that many, however many tasks there are."""
+    share = 1.2 * most / max(1, rows.count())
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
+    return rows.where(draw < share).orderBy(draw, key).limit(most)
+
+
 def group_values(rows: DataFrame, keys: list[str], values: dict[str, Column], spread: str,
                  wide_keys: bool = False) -> DataFrame:
     """``rows`` with each of ``values`` (aggregates) over the rows equal in ``keys``.

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shoplake.llm.rows import with_text_column
+from shoplake.llm.rows import bounded_sample, with_text_column
 from shoplake.operators.components import connected_components
 from shoplake.operators.lineage import checkpoint
 from shoplake.session import shared_root
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = checkpoint(fingerprints(docs, id_col, text_col, shingle_words))
     distinct = checkpoint(prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id")))
     total = distinct.count()
-    sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_rows).toPandas()
+    sample = bounded_sample(distinct.select("fingerprint"), "fingerprint", sample_rows).toPandas()
     forest = VantageForest(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), total / max(1, len(sample)), max_bits)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shoplake.llm.rows import with_text_column
+from shoplake.llm.rows import bounded_sample, with_text_column
 
 #: Weights per class: n-grams are hashed into 2 ** BUCKET_BITS buckets.
 BUCKET_BITS = 18
@@ -60,8 +60,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """``text`` and ``label`` of at most ``rows`` labelled documents. ``labels`` has
     ``doc_id`` and ``label``; the choice follows a hash of the id."""
-    chosen = labels.select("doc_id", "label").where("doc_id is not null and label is not null") \
-        .orderBy(F.xxhash64("doc_id"), "label").limit(rows)
+    chosen = bounded_sample(labels.select("doc_id", "label").where("doc_id is not null and label is not null"), "doc_id", rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
