@@ -16,9 +16,6 @@ from shoplake.operators.ranking import running_total
 from shoplake.sources.exports import FILE_PATH, ROW_INDEX
 
 
-MAX_BROADCAST_FILES = 2_000_000
-
-
 def number_in_file_order(df: DataFrame, name: str = "row_number",
                          file_col: str = FILE_PATH, index_col: str = ROW_INDEX) -> DataFrame:
     """Add ``name`` = position in file order (files by name, rows as stored), from 1.
@@ -27,17 +24,14 @@ def number_in_file_order(df: DataFrame, name: str = "row_number",
     :func:`shoplake.sources.exports.read_with_position` gives them. Those two
     columns are dropped from the result.
 
-    The offsets table has one row per input file. The file list is known on
-    the driver, so when it is bounded the offsets are broadcast and the rows
-    never move; otherwise the offsets join is a shuffle join.
+    The offsets have one row per input file, fewer than the file list that the
+    driver holds anyway, so they are broadcast and the rows never move.
     """
     per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         file_col, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return (df.join(offsets, file_col)
+    return (df.join(F.broadcast(offsets), file_col)
               .withColumn(name, (F.col("_offset") + F.col(index_col) + 1).cast("bigint"))
               .drop("_offset", file_col, index_col))
 

@@ -27,7 +27,8 @@ def _checked_text(c: str, limit: int) -> F.Column:
 def cast_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the spec's columns in order with explicit, checked conversions.
 
-    Integer measures arriving as fractions truncate toward zero (2.56 -> 2);
+    Integer measures arriving as fractions, also as text, truncate toward zero
+    (2.56 -> 2);
     money keeps two decimals; ANSI casts make overflow fail; text longer than
     VARCHAR(255) fails.
     """
@@ -37,7 +38,7 @@ def cast_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
         src = df.schema[f.name].dataType
         if f.name in spec.varchar_columns:
             expr = _checked_text(f.name, VARCHAR_LIMIT)
-        elif isinstance(f.dataType, T.IntegerType) and isinstance(src, (T.DoubleType, T.FloatType, T.DecimalType)):
+        elif isinstance(f.dataType, T.IntegerType) and isinstance(src, (T.DoubleType, T.FloatType, T.DecimalType, T.StringType)):
             expr = c.cast("double").cast("int")
         elif src == f.dataType:
             expr = c

@@ -3,8 +3,7 @@
 * Percentiles: Spark's ``percentile_approx`` (a Greenwald-Khanna summary merged
   across tasks) returns actual values whose rank error is at most n/accuracy.
 * Distinct buyers: HyperLogLog++ (``approx_count_distinct``) at 1% standard error.
-* Heavy hitters: a Misra-Gries summary per task (mergeable: summing the
-  per-task counters keeps the error at most N / (capacity + 1)).
+* Heavy hitters: counted exactly, as one count per product and task is little to move.
 * Sampled revenue: a Bernoulli sample keyed by a hash of the line id, so all
   copies of a repeated line are in or out together and only the sample is
   de-duplicated and joined.
@@ -12,14 +11,11 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import line_revenue, month_start
+from shoplake.operators.lineage import checkpoint
 from shoplake.plans.model import Shop
 
 PERCENTILES = (0.5, 0.9, 0.99)
@@ -37,53 +33,23 @@ def approx_order_value_percentiles(shop: Shop, ps: tuple[float, ...] = PERCENTIL
 
 
 def approx_distinct_buyers_by_category_month(shop: Shop, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buying customers per category name and month."""
-    return (shop.categorized_order_lines
+    """Approximate distinct buying customers per category name and month. A repeated
+    row does not change who bought, so repeats are not removed first."""
+    orders = shop.orders_all.select("order_id", "created_at", "user_id")
+    return (shop.items_all.select("order_id", "product_id").join(orders, "order_id").join(shop.product_categories, "product_id")
             .groupBy("categoria", month_start("created_at").alias("month"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("buyers_approx")))
 
 
-def _misra_gries(column: str, capacity: int):
-    """Per task: exact counts folded into at most ``capacity`` counters, plus the
-    task's row count (emitted with a NULL key)."""
-
-    def prune(counts: pd.Series) -> pd.Series:
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        kept = counts - cut
-        return kept[kept > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            values = pdf[column].dropna().astype("int64")
-            rows += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * capacity:
-                counts = prune(counts)
-        counts = prune(counts)
-        keys = pd.array(list(counts.index) + [None], dtype="Int64")
-        yield pd.DataFrame({column: keys, "lines": list(counts.to_numpy()) + [rows]}).astype({"lines": "int64"})
-
-    return summarize
-
-
-def heavy_hitter_products(shop: Shop, phi: float = 0.01, error: float = 0.0005) -> DataFrame:
+def heavy_hitter_products(shop: Shop, phi: float = 0.01) -> DataFrame:
     """Products on at least ``phi`` of all lines (repeats counted), in one pass.
 
-    Every product at or above phi * N is reported; none below (phi - error) * N
-    is; ``lines_approx`` undercounts by at most error * N.
+    Lines are counted per product on each task before the shuffle, so only one
+    row per product and task moves; the counts are exact. The total comes from the counts.
     """
-    capacity = math.ceil(1 / error)
-    lines = shop.raw.order_items.select("product_id")
-    summaries = lines.mapInPandas(_misra_gries("product_id", capacity),
-                                  "product_id long, lines long")
-    merged = summaries.groupBy("product_id").agg(F.sum("lines").alias("lines_approx"))
-    total = merged.where(F.col("product_id").isNull()).select("lines_approx").scalar()
-    threshold = (F.lit(phi) - F.lit(1.0 / (capacity + 1))) * total
-    return merged.where(F.col("product_id").isNotNull() & (F.col("lines_approx") >= threshold))
+    counts = checkpoint(shop.raw.order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_approx")))
+    total = counts.agg(F.sum("lines_approx")).first()[0] or 0
+    return counts.where(F.col("product_id").isNotNull() & (F.col("lines_approx") >= phi * total))
 
 
 def bernoulli_by_key(key: str, fraction: float, seed: int = 17):

@@ -19,9 +19,12 @@ session's checkpoint folder, so a lost executor recomputes one round, not all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.components import connected_components
 from shoplake.operators.lineage import checkpoint
 from shoplake.plans.model import Shop
 
@@ -42,24 +45,13 @@ def _pair_supports(inc: DataFrame) -> DataFrame:
 
 def frequently_bought_together(shop: Shop, k: int = 100) -> DataFrame:
     """The k product pairs held together by the most orders (ties by ids)."""
-    inc = incidence(shop)
-    support = inc.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
-    n_products = support.count()
-    t = 2
-    while t * (t - 1) // 2 < 2 * k:
-        t += 1
-    threshold = 1
-    while True:
-        # At most t ids: a bounded broadcast.
-        top = F.broadcast(support.orderBy(F.col("_orders").desc(), "product_id").limit(t).select("product_id"))
-        candidates = _pair_supports(inc.join(top, "product_id"))
-        ranked = candidates.orderBy(F.col("orders_together").desc()).limit(k).collect()
-        if len(ranked) >= k:
-            threshold = ranked[-1]["orders_together"]
-            break
-        if t >= n_products:
-            break
-        t *= 2
+    inc = checkpoint(incidence(shop))
+    support = checkpoint(inc.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders")))
+    # Enough products for 2k pairs: their k-th best pair bounds what others must reach.
+    t = math.ceil(2 * math.sqrt(k)) + 1
+    top = F.broadcast(support.orderBy(F.col("_orders").desc(), "product_id").limit(t).select("product_id"))
+    ranked = _pair_supports(inc.join(top, "product_id")).orderBy(F.col("orders_together").desc()).limit(k).collect()
+    threshold = ranked[-1]["orders_together"] if len(ranked) >= k else 1
     frequent = support.where(F.col("_orders") >= threshold).select("product_id")
     pairs = _pair_supports(inc.join(frequent, "product_id", "left_semi"))
     return (pairs.where(F.col("orders_together") >= threshold)
@@ -67,33 +59,27 @@ def frequently_bought_together(shop: Shop, k: int = 100) -> DataFrame:
             .limit(k))
 
 
-def copurchase_components(shop: Shop, max_rounds: int = 100) -> DataFrame:
+def copurchase_components(shop: Shop) -> DataFrame:
     """Component of every product: the smallest product id connected to it.
 
-    Min-label propagation over the order-product incidence with pointer
-    jumping (a label's own label is also in the component), until no label moves.
+    The products of an order are connected through its smallest one, so the graph has
+    one edge per distinct (product, smallest product of an order).
     """
-    inc = checkpoint(incidence(shop))
-    labels = checkpoint(inc.select("product_id").distinct().withColumn("label", F.col("product_id")))
-    for _ in range(max_rounds):
-        order_label = inc.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("_ol"))
-        via_orders = inc.join(order_label, "order_id").groupBy("product_id").agg(F.min("_ol").alias("_pl"))
-        step = labels.join(via_orders, "product_id", "left") \
-                     .select("product_id", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-        parent = step.select(F.col("product_id").alias("label"), F.col("label").alias("_grand"))
-        jumped = step.join(parent, "label", "left") \
-                     .select("product_id", F.least("label", F.coalesce("_grand", "label")).alias("label"))
-        jumped = checkpoint(jumped)
-        moved = jumped.join(labels.select("product_id", F.col("label").alias("_old")), "product_id") \
-                      .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if moved == 0:
-            break
-    return labels.select("product_id", F.col("label").alias("component_id"))
-
-
-def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float = 1e-8,
-                            max_rounds: int = 200) -> DataFrame:
+    inc = incidence(shop)
+    smallest = F.min("product_id").over(Window.partitionBy("order_id"))
+    edges = inc.select("product_id", smallest.alias("first")).distinct()
+    return connected_components(edges, "product_id", "first").toDF("product_id", "component_id")
+
+
+def baskets(shop: Shop) -> DataFrame:
+    """Distinct sets of two products or more: ``basket``, ``product_id``, ``_m`` (products
+    in the set) and ``_n`` (orders with exactly that set)."""
+    sets = (incidence(shop).groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("_set"))
+            .where(F.size("_set") > 1).groupBy("_set").agg(F.count(F.lit(1)).alias("_n"), F.min("order_id").alias("basket")))
+    return sets.select("basket", F.explode("_set").alias("product_id"), F.size("_set").alias("_m"), "_n")
+
+
+def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """PageRank on the weighted bought-together graph (ranks sum to 1).
 
     For product v with rank r(v) and out-weight W(v) = sum over its orders of
@@ -101,41 +87,36 @@ def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float
     sum over orders o holding v of (S_o - r(v)/W(v)), where S_o sums r(u)/W(u)
     over the products of o. Products with W = 0 spread their rank evenly.
 
-    The incidence stays hash-partitioned on order_id, so the per-order sums
-    and the join back to the incidence need no shuffle; each round moves only
-    per-product partial sums. Ranks start uniform, which already gives every
+    Orders with the same products are one row with a weight, so a round works on
+    distinct baskets only. Ranks start uniform, which already gives every
     connected component its final share of the total (proportional to its
-    size), so only the spread inside components has to converge. Rounds stop
-    when no rank moves by more than
-    ``tolerance`` relative; the remaining error is then at most
+    size), so only the spread inside components has to converge. Each round shrinks
+    the distance to the result by ``damping``; rounds stop when no rank moves by
+    more than ``tolerance`` relative, and the remaining error is then at most
     tolerance * damping / (1 - damping), below 1e-7 by default.
     """
-    inc = incidence(shop).repartition("order_id")
-    sizes = inc.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
-    inc = checkpoint(inc.join(sizes, "order_id"))
-    verts = (inc.groupBy("product_id")
-             .agg(F.sum(F.col("_m") - 1).alias("_w"), F.count(F.lit(1)).alias("_deg")))
+    sets = checkpoint(baskets(shop))
+    weights = sets.groupBy("product_id").agg(F.sum((F.col("_m") - 1) * F.col("_n")).alias("_w"))
+    products = incidence(shop).select("product_id").distinct()
+    verts = checkpoint(products.join(weights, "product_id", "left").fillna({"_w": 0}))
     n = verts.count()
-    ranks = checkpoint(verts.withColumn("rank", F.lit(1.0 / n)))
-    dangling = ranks.where(F.col("_w") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        share = F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
-        x = ranks.select("product_id", share.alias("_x"))
-        flows = inc.join(x, "product_id")
-        per_order = flows.groupBy("order_id").agg(F.sum("_x").alias("_s"))
-        inflow = flows.join(per_order, "order_id").groupBy("product_id") \
-                      .agg(F.sum(F.col("_s") - F.col("_x")).alias("_in"))
-        new_rank = (F.lit((1 - damping) / n) + F.lit(damping) * (
-            F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n)))
-        updated = (ranks.join(inflow, "product_id", "left")
-                   .select("product_id", "_w", "_deg", F.col("rank").alias("_old"), new_rank.alias("rank")))
-        updated = checkpoint(updated)
+    ranks = verts.withColumn("rank", F.lit(1.0 / max(1, n)))
+    dangling = verts.where("_w = 0").count() / max(1, n)
+    change = 1.0
+    while change >= tolerance:
+        x = ranks.where("_w > 0").select("product_id", (F.col("rank") / F.col("_w")).alias("_x"))
+        flows = sets.join(x, "product_id")
+        per_basket = flows.groupBy("basket").agg(F.sum("_x").alias("_s"))
+        inflow = flows.join(per_basket, "basket").groupBy("product_id") \
+                      .agg(F.sum((F.col("_s") - F.col("_x")) * F.col("_n")).alias("_in"))
+        new_rank = F.lit((1 - damping) / max(1, n)) + F.lit(damping) * (
+            F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / max(1, n)))
+        updated = checkpoint(ranks.join(inflow, "product_id", "left")
+                             .select("product_id", "_w", F.col("rank").alias("_old"), new_rank.alias("rank")))
         stats = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
                             F.sum(F.when(F.col("_w") == 0, F.col("rank"))).alias("dangling")).first()
         ranks = updated.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] is None or stats["change"] < tolerance:
-            break
+        dangling, change = stats["dangling"] or 0.0, stats["change"] or 0.0
     return ranks.select("product_id", "rank")
 
 

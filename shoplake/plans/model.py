@@ -3,10 +3,10 @@
 ``Shop`` builds every table lazily, once, and hands the same DataFrame to every
 report, so a query that uses a table twice shares one scan and one exchange.
 
-Repeats: the growing exports carry exact repeated rows. The de-duplicated
-tables are hash-partitioned on the key the reports join on (``order_id`` for
-orders and lines, ``user_id`` for users) *before* the distinct, so the distinct
-and the following join reuse one shuffle.
+Repeats: the growing exports carry repeated rows, which are equal in their id.
+They are removed by that id, so only the columns that a report uses are parsed
+and shuffled. Orders and lines are partitioned on ``order_id`` for it, and the
+join between the two reuses that shuffle.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import line_revenue, year_of
-from shoplake.operators.sizing import broadcast_if_small
 from shoplake.plans import prepare as P
+from shoplake.sources.csv_export import read_csv
 from shoplake.sources.exports import export_path, read_export, read_with_position
+from shoplake.sources.payloads import read_landed_payloads
 
 
 @dataclass
@@ -56,6 +57,28 @@ class RawExports:
             order_items=plain("shop_order_items"),
         )
 
+    @classmethod
+    def read_files(cls, spark: SparkSession, folder: str) -> "RawExports":
+        """A folder with a subfolder of comma-separated files per export and one of
+        landed JSON responses (``category_payload``), as :meth:`read` names them.
+
+        Values are text until the typing steps; generated keys follow file order.
+        """
+        def table(name: str, columns: str, positions: bool = False) -> DataFrame:
+            return read_csv(spark, f"{folder.rstrip('/')}/{name}", columns.split(), positions)
+
+        return cls(
+            countries=table("shop_countries", "code name region population", True),
+            categories=table("shop_categories", "id slug name"),
+            payloads=read_landed_payloads(spark, f"{folder.rstrip('/')}/category_payload"),
+            shipping_regions=table("shop_shipping_regions", "country_code region shipping_zone estimated_days", True),
+            users=table("shop_users", "id name email created_at country_code"),
+            products=table("shop_products", "id name price category_id"),
+            product_details=table("shop_product_details", "product_id stock rating weight", True),
+            orders=table("shop_orders", "id order_date total_amount user_id"),
+            order_items=table("shop_order_items", "id quantity unit_price order_id product_id"),
+        )
+
 
 class Shop:
     """Prepared shop tables and the derivations many reports share."""
@@ -63,6 +86,11 @@ class Shop:
     def __init__(self, raw: RawExports):
         self.raw = raw
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str) -> "Shop":
+        """A shop from comma-separated exports and landed JSON responses."""
+        return cls(RawExports.read_files(spark, folder))
+
     @classmethod
     def from_exports(cls, spark: SparkSession, export_dir: str) -> "Shop":
         return cls(RawExports.read(spark, export_dir))
@@ -112,40 +140,37 @@ class Shop:
     # ---- exact repeats counted once ---------------------------------------
     @cached_property
     def users(self) -> DataFrame:
-        return self.users_all.repartition("user_id").dropDuplicates()
+        """Partitioned by all columns: a join on ``user_id`` then shuffles users for
+        itself, which lets adaptive execution split a user with very many orders."""
+        return self.users_all.dropDuplicates()
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self.orders_all.repartition("order_id").dropDuplicates()
+        return self.orders_all.dropDuplicates(["order_id"])
 
     @cached_property
     def items(self) -> DataFrame:
-        return self.items_all.repartition("order_id").dropDuplicates()
+        return self.items_all.repartition("order_id").dropDuplicates(["order_id", "order_items_id"])
 
     # ---- shared derivations -----------------------------------------------
     @cached_property
     def latest_details(self) -> DataFrame:
-        """Per product: its last detail row in file order, and how many it has.
-
-        Broadcast when a bounded check shows it is small."""
+        """Per product: its last detail row in file order, and how many it has."""
         d = self.product_details
-        return broadcast_if_small(d.groupBy("product_id").agg(
+        return d.groupBy("product_id").agg(
             F.max_by(F.struct("stock", "rating", "weight"), "product_details_id").alias("_last"),
             F.count(F.lit(1)).alias("detail_rows"),
-        ).select("product_id", "_last.stock", "_last.rating", "_last.weight", "detail_rows"))
+        ).select("product_id", "_last.stock", "_last.rating", "_last.weight", "detail_rows")
 
     @cached_property
     def product_categories(self) -> DataFrame:
         """product_id -> categoria for products whose category exists.
 
-        Broadcast when a bounded check shows it is small: line rows then keep
-        their order_id partitioning through the product lookup, and per-order
-        aggregates after it need no further shuffle of lines. A large catalogue
-        stays a shuffle join, where adaptive execution splits a hot product.
+        Adaptive execution broadcasts it when its measured size is small, and
+        splits a hot product when it is not.
         """
         c = self.categories.select("category_id", F.col("name").alias("categoria"))
-        return broadcast_if_small(self.products.select("product_id", "category_id").join(c, "category_id")
-                                  .select("product_id", "categoria"))
+        return self.products.select("product_id", "category_id").join(c, "category_id").select("product_id", "categoria")
 
     @cached_property
     def categorized_lines(self) -> DataFrame:

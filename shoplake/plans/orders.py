@@ -22,6 +22,9 @@ from shoplake.plans.prepared_sql import PREPARED_TABLES_SQL as _P
 from shoplake.plans.prepared_sql import sql_avg6 as _avg6
 from shoplake.plans.sales import reconcile_orders
 
+#: Parts over which the lines of one product are dealt out.
+PRODUCT_PARTS = 16
+
 
 def _per_user_year(shop: Shop) -> DataFrame:
     return (shop.orders.where(F.col("user_id").isNotNull())
@@ -80,7 +83,7 @@ def reconciliation_summary_by_month(shop: Shop) -> DataFrame:
 
 def orders_without_lines(shop: Shop) -> DataFrame:
     """Orders no line refers to."""
-    lines = shop.items.select("order_id")
+    lines = shop.items_all.select("order_id")
     return shop.orders.join(lines, "order_id", "left_anti") \
                       .select("order_id", "created_at", "total_amount", "user_id")
 
@@ -114,9 +117,16 @@ def late_landed_orders(shop: Shop, max_delay: timedelta = timedelta(hours=24)) -
 
 
 def order_shipping_weight(shop: Shop) -> DataFrame:
-    """Per order with lines: shipped weight from product weights, and lines without one."""
-    weights = shop.latest_details.select("product_id", "weight")
-    lines = shop.items.select("order_id", "product_id", "quantity").join(weights, "product_id", "left")
+    """Per order with lines: shipped weight from product weights, and lines without one.
+
+    A product can be on a large share of all lines, so its lines are dealt out over
+    ``PRODUCT_PARTS`` parts, each with a copy of the product's weight.
+    """
+    weights = shop.latest_details.select("product_id", "weight", F.explode(
+        F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))).alias("_part"))
+    lines = (shop.items.select("order_id", "product_id", "quantity")
+             .withColumn("_part", F.pmod(F.hash("order_id"), F.lit(PRODUCT_PARTS)))
+             .join(weights, ["product_id", "_part"], "left"))
     known = F.col("quantity").isNotNull() & F.col("weight").isNotNull()
     per_order = lines.groupBy("order_id").agg(
         F.sum(F.when(known, F.col("quantity").cast("bigint") * F.col("weight").cast("bigint")))

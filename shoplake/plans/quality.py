@@ -15,7 +15,7 @@ def _repeats(df: DataFrame, table: str) -> DataFrame:
     key = df.columns[0]
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return grouped.agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.countDistinct(key).alias("distinct_keys"),
     ).select(F.lit(table).alias("table_name"), "rows", "distinct_rows", "distinct_keys",

@@ -1,30 +1,68 @@
 """Comma-separated exports with a header line.
 
-Columns bind by header name, so exports may reorder columns or add new ones;
-every value stays text (typing happens in the load steps); only an empty field
-is NULL, so a literal ``NA`` is kept, and surrounding spaces are kept too. Quotes are doubled inside quoted fields.
-Files are read in parallel splits (no multi-line records).
+Columns bind by the header of each file, so exports may reorder columns or add new ones
+from one file to the next; every value stays text (typing happens in the load steps);
+only an empty field is NULL, so a literal ``NA`` is kept, and surrounding spaces are kept
+too. Quotes are doubled inside quoted fields, which may hold line breaks. For those a
+file is read by one task, so large exports should come as many files.
 """
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shoplake.operators.lineage import checkpoint
+from shoplake.sources.exports import FILE_PATH, ROW_INDEX
+
+
+def _reader(spark: SparkSession):
+    return (spark.read.option("quote", '"').option("escape", '"').option("encoding", "UTF-8").option("multiLine", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files below ``path`` by their header's columns: one row per file on the
+    driver, which holds the file list anyway."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
+        "value")
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
+        header = tuple(next(csv.reader([row["header"].removeprefix("\ufeff")])))
+        found.setdefault(header, []).append(row["file"])
+    return found
 
 
-def read_csv(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, required: list[str], positions: bool = False) -> DataFrame:
     """Read all files under ``path`` and return the ``required`` columns as text.
 
-    A required column missing from the header is an error; other columns are
-    dropped.
+    A required column missing from any file's header is an error; other columns are
+    dropped. With ``positions`` each row also has its file and its place in it, as
+    Parquet exports do, to number rows in file order.
     """
-    df = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-          .option("encoding", "UTF-8").option("mode", "FAILFAST").option("inferSchema", "false")
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(path))
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"export at {path} lacks required columns: {missing}")
-    return df.select(*required)
+    parts = []
+    for header, files in _files_by_header(spark, path).items():
+        missing = [c for c in required if c not in header]
+        if missing:
+            raise ValueError(f"export file {files[0]} lacks required columns: {missing}")
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        place = [F.col("_metadata.file_path").alias(FILE_PATH), F.monotonically_increasing_id().alias(ROW_INDEX)] if positions else []
+        parts.append(_reader(spark).option("header", "true").option("mode", "FAILFAST").schema(schema).csv(files).select(*required, *place))
+    if not parts:
+        raise ValueError(f"no export files at {path}")
+    rows = reduce(DataFrame.unionByName, parts)
+    if not positions:
+        return rows
+    # A file is read by one task from top to bottom, so ids grow along it. They are
+    # written before use: a second read could give others.
+    rows = checkpoint(rows)
+    first = rows.groupBy(FILE_PATH).agg(F.min(ROW_INDEX).alias("_first"))
+    return rows.join(F.broadcast(first), FILE_PATH).withColumn(ROW_INDEX, F.col(ROW_INDEX) - F.col("_first")).drop("_first")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

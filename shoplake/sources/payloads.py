@@ -24,7 +24,7 @@ def payload_entries(payloads: DataFrame, key: str = "slug", value: str = "name",
     parsed = F.from_json(body, _entries_schema(key, value), {"mode": "FAILFAST"})
     not_array = F.raise_error(F.concat(F.lit("payload is not a JSON array: "),
                                        F.col(order_col).cast("string")))
-    checked = F.when(F.ltrim(body).startswith("["), parsed).otherwise(not_array.cast(_entries_schema(key, value)))
+    checked = F.when(body.rlike(r"^\s*\["), parsed).otherwise(not_array.cast(_entries_schema(key, value)))
     exploded = (payloads.select(order_col, checked.alias("_entries"))
                         .select(order_col, F.posexplode("_entries").alias("pos", "_e")))
     not_object = F.raise_error(F.concat(F.lit("payload entry is not an object: "),
