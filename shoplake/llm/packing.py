@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -32,6 +33,17 @@ def load_encoding(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, ranks_path: str, text: str) -> np.ndarray:
+    """Ids of a text. Its pattern cannot take runs of a million spaces or so; the slower
+    tokenizer of the same vocabulary, a ``.json`` file beside the ranks, can."""
+    try:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        slow = Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
+        slow.encode_special_tokens = True
+        return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class OpenSequences:
     """At most ``limit`` sequences with free space, in a bitset keyed by that space."""
 
@@ -90,7 +102,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
         for batch in batches:
             pieces = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(token_ids(encoding, ranks_path, text or ""), end_id).astype("<u4")
                 head = len(ids) % max_tokens
                 cuts = [*([0] if head else []), *range(head, len(ids), max_tokens)]
                 for piece, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(ids)], strict=True)):

@@ -86,6 +86,11 @@ def test_packing_gives_every_text_back(spark):
         assert end <= 64
 
 
+def test_a_run_of_millions_of_spaces_is_packed(spark):
+    rows = spark.createDataFrame([(1, " " * 2_000_000 + "x")], "doc_id long, text string")
+    assert pack_documents(rows, vocabulary_path()).agg(F.sum("length")).first()[0] == 2_000_001
+
+
 EVENTS = "conv_id long, seq long, kind string, message int, role string, text string"
 
 
