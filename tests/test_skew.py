@@ -17,7 +17,6 @@ from tests.conftest import duck
 from tests.helpers import as_set
 
 CHECKED = {
-    
     "sales_by_category": sales, "top_spenders": sales, "revenue_by_category_year": sales,
     "top_products_per_category": categories, "category_country_revenue": categories,
     "customer_lifetime_value": customers, "rfm_scores": customers, "new_vs_returning_revenue": customers,
@@ -77,7 +76,8 @@ def test_core_reports_exact_under_hot_keys(spark, skewed, forced_skew_handling):
     users, orders, items = [tables[t].drop_duplicates("id") for t in ("users", "orders", "order_items")]
 
     units = items.groupby("product_id")["quantity"].sum(min_count=1)
-    best = sorted(units.dropna().items(), key=lambda x: (-x[1], x[0]))[:5]
+    known = units[units.index.isin(tables["products"]["id"])].dropna()
+    best = sorted(known.items(), key=lambda x: (-x[1], x[0]))[:5]
     got = jobs.best_selling_products(spark, skewed).collect()
     assert [(r.product_id, r.total_unidades) for r in got] == best
 
