@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import (approximate, categories, customers, graphs, modeling, orders, prepare, products,
+from shoplake.plans import (after_sales, approximate, categories, customers, graphs, modeling, orders, prepare, products,
                             quality, sales, tables)
 from shoplake.plans.loading import load_shop as _load_shop
 from shoplake.plans import loading
 from shoplake.plans.loading import prepared_tables
 from shoplake.plans.model import RawExports, Shop
+from shoplake.plans.quarantine import load_shop_with_quarantine as _load_with_quarantine
 from shoplake.session import new_work_dir
+from shoplake.sources.exports import read_export
 
 
 def _shop(spark: SparkSession, export_dir: str) -> Shop:
@@ -298,6 +300,28 @@ def approx_revenue_by_category_sample(spark: SparkSession, export_dir: str) -> D
     return approximate.approx_revenue_by_category_sample(_shop(spark, export_dir))
 
 
+# ---- returns, deliveries and payments -----------------------------------------
+def net_revenue_by_category_year(spark: SparkSession, export_dir: str) -> DataFrame:
+    return after_sales.net_revenue_by_category_year(_shop(spark, export_dir), read_export(spark, export_dir, "shop_order_returns"))
+
+
+def return_rate_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
+    return after_sales.return_rate_by_category(_shop(spark, export_dir), read_export(spark, export_dir, "shop_order_returns"))
+
+
+def reconcile_returns(spark: SparkSession, export_dir: str) -> DataFrame:
+    return after_sales.reconcile_returns(_shop(spark, export_dir), read_export(spark, export_dir, "shop_order_returns"))
+
+
+def shipping_delay_by_zone(spark: SparkSession, export_dir: str) -> DataFrame:
+    return after_sales.shipping_delay_by_zone(_shop(spark, export_dir), read_export(spark, export_dir, "shop_deliveries"))
+
+
+def foreign_payments_in_usd(spark: SparkSession, export_dir: str) -> DataFrame:
+    return after_sales.foreign_payments_in_usd(read_export(spark, export_dir, "shop_payments"),
+                                               read_export(spark, export_dir, "shop_currency_rates"))
+
+
 # ---- graphs ----------------------------------------------------------------
 def frequently_bought_together(spark: SparkSession, export_dir: str) -> DataFrame:
     return graphs.frequently_bought_together(_shop(spark, export_dir))
@@ -341,3 +365,11 @@ def load_shop(spark: SparkSession, export_dir: str) -> DataFrame:
     location = new_work_dir(spark, "warehouse")
     database = "shop_" + location.rsplit("/", 1)[-1][:12]
     return _load_shop(spark, _shop(spark, export_dir), database, location=location, fail_on_violation=False)
+
+
+def load_shop_with_quarantine(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load all sound rows of the exports into a fresh database under the shared root and
+    set the others aside there; returns the counts per table."""
+    location = new_work_dir(spark, "warehouse")
+    database = "sound_" + location.rsplit("/", 1)[-1][:12]
+    return _load_with_quarantine(spark, _shop(spark, export_dir), database, location)

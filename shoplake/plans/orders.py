@@ -58,15 +58,19 @@ def sales_by_shipping_zone(shop: Shop) -> DataFrame:
                  F.sum("_total").cast("decimal(20,2)").alias("monto_usd")))
 
 
+def delivery_estimates(shop: Shop) -> DataFrame:
+    """Each order with its customer's shipping zone, estimated days and expected delivery."""
+    regions = shop.shipping_regions.where(F.col("country_code").isNotNull()) \
+                                   .select("country_code", "shipping_zone", "estimated_days")
+    days = (shop.users.select("user_id", "country_code").join(regions, "country_code")
+            .select("user_id", "shipping_zone", "estimated_days"))
+    joined = shop.orders.select("order_id", "created_at", "user_id").join(days, "user_id", "left")
+    return joined.withColumn("estimated_delivery", F.expr("timestampadd(DAY, estimated_days, created_at)"))
+
+
 def estimated_delivery_dates(shop: Shop) -> DataFrame:
     """Each order's expected delivery: order time plus its region's estimated days."""
-    days = (shop.users.select("user_id", "country_code")
-            .join(shop.shipping_regions.where(F.col("country_code").isNotNull())
-                  .select("country_code", "estimated_days"), "country_code")
-            .select("user_id", "estimated_days"))
-    joined = shop.orders.select("order_id", "created_at", "user_id").join(days, "user_id", "left")
-    delivery = F.expr("timestampadd(DAY, estimated_days, created_at)")
-    return joined.select("order_id", "created_at", "estimated_days", delivery.alias("estimated_delivery"))
+    return delivery_estimates(shop).select("order_id", "created_at", "estimated_days", "estimated_delivery")
 
 
 def reconciliation_summary_by_month(shop: Shop) -> DataFrame:
