@@ -2,22 +2,22 @@
 
 Each job reads a landing folder as a file stream (new Parquet files are new
 rows), types rows exactly as the batch load does, and keeps a stored result
-current. Progress lives in the query's checkpoint folder; every attempt at a
-micro-batch writes a fresh ``batch_id=<n>/attempt=<id>`` folder, logged once
-complete, and reads earlier state only from committed ``batch_id < n`` (see
-:mod:`shoplake.streaming.batches`), so a stopped or failed job restarts
-without losing or double counting rows, and nothing is ever deleted. Lookups into earlier state are limited to the
-micro-batch's id range, which Parquet statistics turn into skipped row groups
-because ids grow over time.
-
-* ``ingest_orders`` / ``ingest_order_items``: write each id once.
-* ``customer_stats``: Spark's own state store keeps per-customer aggregates
-  over de-duplicated orders; each micro-batch appends the changed customers.
+current. Progress lives in the query's checkpoint folder, so a stopped or failed
+job restarts without losing or double counting rows.
+
+* ``ingest_orders`` / ``ingest_order_items``: write each id once. Spark's state
+  store remembers the ids, its file sink writes each micro-batch exactly once.
+* ``hourly_orders``: event-time windows with a watermark; orders that landed too
+  late are left out.
+* ``customer_stats``: the state store keeps per-customer aggregates over
+  de-duplicated orders; each micro-batch appends the changed customers.
 * ``revenue_by_category_year`` and ``order_reconciliation``: orders and lines
-  arrive in any order, as one union stream; state tables of seen orders and
+  arrive in any order, as one union stream; stored tables of seen orders and
   lines let each micro-batch add exactly the newly matched pairs.
-* ``hourly_orders``: event-time windows with a watermark; rows landing later
-  than the watermark are dropped by design.
+
+The last three write one folder per micro-batch (:mod:`shoplake.streaming.batches`).
+Lookups into earlier rows are limited to the micro-batch's id range, which Parquet
+statistics turn into skipped row groups because ids grow over time.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake import schema as S
-from shoplake.functions.columns import line_revenue, year_of
+from shoplake.functions.columns import line_revenue, parse_iso_timestamp, year_of
 from shoplake.plans.prepare import prepare_order_items, prepare_orders
 from shoplake.streaming.batches import (latest_batch, latest_per_key, read_all, read_batch, read_before,
                                         within_range_of, write_batch)
@@ -58,34 +58,30 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> Stre
 
 
 # ---- write each id once ----------------------------------------------------
-def _ingest(stream: DataFrame, key: str, schema: T.StructType, target: str, checkpoint: str,
-            available_now: bool) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates([key]).persist()
-        stored = within_range_of(read_before(spark, target, batch_id, schema).select(key), key, fresh)
-        write_batch(fresh.join(stored, key, "left_anti").select(*schema.fieldNames()), target, batch_id)
-        fresh.unpersist()
-
-    return _start(stream, handle, checkpoint, available_now)
+def _write(rows: DataFrame, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append to Parquet files at ``target``, each micro-batch exactly once."""
+    writer = (rows.writeStream.outputMode("append").format("parquet")
+              .option("path", target).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def ingest_orders(spark: SparkSession, landing: str, target: str, checkpoint: str,
                   available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Append each order id to ``target`` once (re-exported copies are skipped)."""
-    return _ingest(order_stream(spark, landing, files_per_batch), "order_id", ORDER_STATE, target,
-                   checkpoint, available_now)
+    rows = order_stream(spark, landing, files_per_batch).dropDuplicates(["order_id"])
+    return _write(rows, target, checkpoint, available_now)
 
 
 def ingest_order_items(spark: SparkSession, landing: str, target: str, checkpoint: str,
                        available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Append each line id to ``target`` once; lines of unseen orders are kept."""
-    return _ingest(line_stream(spark, landing, files_per_batch), "order_items_id", LINE_STATE, target,
-                   checkpoint, available_now)
+    rows = line_stream(spark, landing, files_per_batch).dropDuplicates(["order_items_id"])
+    return _write(rows, target, checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    return read_all(spark, target, schema).drop("batch_id")
+    return spark.read.schema(schema).parquet(target)
 
 
 # ---- per-customer aggregates in the state store ---------------------------------
@@ -283,15 +279,16 @@ def read_order_reconciliation(spark: SparkSession, state: str) -> DataFrame:
 def hourly_orders(spark: SparkSession, landing: str, target: str, checkpoint: str,
                   max_lateness: str = "2 hours", available_now: bool = True,
                   files_per_batch: int = 100) -> StreamingQuery:
-    """Orders per hour of order time. Rows whose order time is older than the
-    watermark (latest order time seen minus ``max_lateness``) when they land are
-    dropped; each hour is written once, when the watermark passes it. As Spark
-    does for chained stateful operators, rows are judged late against the
-    watermark of the micro-batch before, and hours are closed with the current one."""
+    """Orders per hour of order time, without those that landed over ``max_lateness``
+    after it. That is judged by each row's own landing time, so the result does not
+    depend on how files fall into micro-batches. An order dated without a time of day
+    has no hour and is left out. An hour is written once, when the watermark passes it;
+    files must land in the order of their rows' landing times."""
+    ordered = parse_iso_timestamp("order_date", "orders.order_date")
+    in_time = (F.length("order_date") > 10) & (F.col("landed_at") <= ordered + F.expr(f"INTERVAL {max_lateness}"))
     # Watermarks need a zoned timestamp; order times are zoneless, so they are
     # read in the session zone (UTC) and the hour bounds converted back.
-    counts = (order_stream(spark, landing, files_per_batch)
-              .where(F.col("created_at").isNotNull())
+    counts = (prepare_orders(_stream(spark, landing, S.RAW_ORDERS, files_per_batch).where(in_time))
               .withColumn("_event", F.col("created_at").cast("timestamp"))
               .withWatermark("_event", max_lateness)
               .dropDuplicatesWithinWatermark(["order_id"])
@@ -299,7 +296,4 @@ def hourly_orders(spark: SparkSession, landing: str, target: str, checkpoint: st
               .agg(F.count(F.lit(1)).alias("orders"))
               .select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
                       F.col("window.end").cast("timestamp_ntz").alias("hour_end"), "orders"))
-    writer = (counts.writeStream.outputMode("append").format("parquet")
-              .option("path", target).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _write(counts, target, checkpoint, available_now)

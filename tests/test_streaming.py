@@ -1,7 +1,9 @@
 """Streaming jobs over landings written by the tests: results after a stop and
 restart equal the batch answers on the same rows."""
 
+import datetime as dt
 import os
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import Window
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import customers, sales
 from shoplake.plans.model import Shop
+from shoplake.schema import RAW_ORDERS
 from shoplake.sources.exports import export_path
 from shoplake.streaming import jobs as streams
 from tests.helpers import as_set
@@ -113,22 +116,19 @@ def test_replayed_micro_batch_is_not_counted_twice(spark, small, tmp_dir):
     assert rows(got) == rows(Shop.from_exports(spark, small).orders)
 
 
-def test_watermark_drops_rows_that_land_too_late(spark, tmp_dir):
-    # Made-up orders in three landings; the watermark trails the latest order time by 2 hours.
-    import datetime as dt
-    from decimal import Decimal as D
-    schema = "id bigint, order_date string, total_amount decimal(10,2), user_id bigint, landed_at timestamp_ntz"
-    # Late rows are judged against the watermark of the micro-batch before, so
-    # the 09:40 order in the third landing meets a watermark of 10:30.
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_orders_that_land_too_late_are_left_out_however_files_are_batched(spark, tmp_dir, files_per_batch):
+    # Made-up orders in three landings, with the time of order and of landing.
     landings = [
-        [(1, "2024-01-01 10:05:00"), (2, "2024-01-01 10:10:00"), (3, "2024-01-01 12:30:00")],
-        [(5, "2024-01-01 11:15:00"), (6, "2024-01-01 15:00:00")],
-        [(4, "2024-01-01 09:40:00"), (7, "2024-01-01 16:30:00"), (8, "2024-01-01 18:00:00")],
+        [("2024-01-01 10:05:00", "10:06"), ("2024-01-01T10:10:00", "12:10"), ("2024-01-01 12:30:00", "12:31")],
+        [("2024-01-01 11:15:00", "13:14"), ("2024-01-01 15:00:00", "15:01"), ("2024-01-01", "15:02")],
+        [("2024-01-01 14:40:00", "16:41"), ("2024-01-01 16:30:00", "16:42"), ("2024-01-01 18:00:00", "18:01"), (None, "18:02")],
     ]
     for i, rows in enumerate(landings):
-        full = [(k, t, D("1.00"), 1, dt.datetime(2024, 1, 2)) for k, t in rows]
-        spark.createDataFrame(full, schema).coalesce(1).write.parquet(f"{tmp_dir}/land/chunk-{i}")
+        full = [(10 * i + k, ordered, D("1.00"), 1, dt.datetime.fromisoformat(f"2024-01-01 {landed}"))
+                for k, (ordered, landed) in enumerate(rows)]
+        spark.createDataFrame(full, RAW_ORDERS).coalesce(1).write.parquet(f"{tmp_dir}/land/chunk-{i}")
     streams.hourly_orders(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck",
-                          files_per_batch=1).awaitTermination()
+                          files_per_batch=files_per_batch).awaitTermination()
     got = {(r.hour_start.hour, r.orders) for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
     assert got == {(10, 2), (11, 1), (12, 1), (15, 1)}
