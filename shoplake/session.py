@@ -9,7 +9,6 @@ never depend on where the driver runs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,18 +79,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/shoplake/{purpose}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The plain file-system path for ``file:`` or bare paths, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def ensure_local_dir(path: str) -> None:
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)
