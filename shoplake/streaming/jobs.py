@@ -9,29 +9,26 @@ job restarts without losing or double counting rows.
   store remembers the ids, its file sink writes each micro-batch exactly once.
 * ``hourly_orders``: event-time windows with a watermark; orders that landed too
   late are left out.
-* ``customer_stats``: the state store keeps per-customer aggregates over
-  de-duplicated orders; each micro-batch appends the changed customers.
-* ``revenue_by_category_year`` and ``order_reconciliation``: orders and lines
-  arrive in any order, as one union stream; stored tables of seen orders and
-  lines let each micro-batch add exactly the newly matched pairs.
-
-The last three write one folder per micro-batch (:mod:`shoplake.streaming.batches`).
-Lookups into earlier rows are limited to the micro-batch's id range, which Parquet
-statistics turn into skipped row groups because ids grow over time.
+* ``customer_stats`` and ``order_reconciliation``: the state store keeps the values of
+  each customer or order; a micro-batch appends those that it changed.
+* ``sold_lines`` joins lines to orders, whichever arrives first, and
+  ``revenue_by_category_year`` adds up what it writes.
+
+No micro-batch reads what earlier ones wrote. The reports' folders hold every change, so
+a long-running job's reader should now and then start from a rewritten copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake import schema as S
 from shoplake.functions.columns import line_revenue, parse_iso_timestamp, year_of
 from shoplake.plans.prepare import prepare_order_items, prepare_orders
-from shoplake.streaming.batches import (latest_batch, latest_per_key, read_all, read_batch, read_before,
-                                        within_range_of, write_batch)
+from shoplake.plans.sales import reconciliation_verdict
 
 ORDER_STATE = T.StructType([f for f in S.ORDERS.schema.fields])
 LINE_STATE = T.StructType([f for f in S.ORDER_ITEMS.schema.fields])
@@ -51,19 +48,16 @@ def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -
     return prepare_order_items(_stream(spark, landing, S.RAW_ORDER_ITEMS, files_per_batch))
 
 
-def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _run(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start once over all that has landed, or for good with a micro-batch a minute."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 # ---- write each id once ----------------------------------------------------
 def _write(rows: DataFrame, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Append to Parquet files at ``target``, each micro-batch exactly once."""
-    writer = (rows.writeStream.outputMode("append").format("parquet")
-              .option("path", target).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _run(rows.writeStream.outputMode("append").format("parquet").option("path", target), checkpoint, available_now)
 
 
 def ingest_orders(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -84,195 +78,89 @@ def read_ingested(spark: SparkSession, target: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(target)
 
 
-# ---- per-customer aggregates in the state store ---------------------------------
-CUSTOMER_STATS = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("orders", T.LongType()),
-    T.StructField("total_spend", T.DecimalType(20, 2)), T.StructField("first_order_at", T.TimestampNTZType()),
-    T.StructField("last_order_at", T.TimestampNTZType()),
-])
+# ---- reports kept current in the state store -----------------------------------
+def _append_changes(changed: DataFrame, target: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append the groups that each micro-batch changed, with all their values.
+
+    ``events`` counts what a group was made from and only grows, so it tells which row
+    of a group is the newest. A micro-batch that runs again after a failure appends the
+    same rows again, which changes nothing.
+    """
+    def handle(rows: DataFrame, _: int) -> None:
+        rows.write.mode("append").parquet(target)
+
+    return _run(changed.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now)
+
+
+def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The newest row of each group that a report's stream wrote to ``target``."""
+    changes = spark.read.parquet(target)
+    values = [c for c in changes.columns if c not in (*keys, "events")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "events").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 def customer_stats(spark: SparkSession, landing: str, target: str, checkpoint: str,
                    available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
-    """Orders, spend, first and last order per customer, updated as orders land."""
+    """Orders, spend, first and last order per customer, updated as orders land.
+    Read with ``read_current`` by ``user_id``."""
     stats = (order_stream(spark, landing, files_per_batch)
              .dropDuplicates(["order_id"])
              .where(F.col("user_id").isNotNull())
              .groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("total_spend"),
-                  F.min("created_at").alias("first_order_at"), F.max("created_at").alias("last_order_at")))
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.select(*CUSTOMER_STATS.fieldNames()), target, batch_id)
-
-    writer = (stats.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_customer_stats(spark: SparkSession, target: str) -> DataFrame:
-    """Current stats: the newest change per customer."""
-    return latest_per_key(read_all(spark, target, CUSTOMER_STATS), "user_id")
-
-
-# ---- orders and lines together ------------------------------------------------------
-def event_stream(spark: SparkSession, orders_landing: str, lines_landing: str,
-                 files_per_batch: int = 100) -> DataFrame:
-    """Orders and lines as one stream of tagged rows (``kind`` 'o' or 'l')."""
-    def null(t: str) -> Column:
-        return F.lit(None).cast(t)
-
-    o = order_stream(spark, orders_landing, files_per_batch).select(
-        F.lit("o").alias("kind"), "order_id", "created_at", "total_amount", "user_id",
-        null("bigint").alias("order_items_id"), null("bigint").alias("product_id"),
-        null("int").alias("quantity"), null("decimal(10,2)").alias("unit_price"))
-    lines = line_stream(spark, lines_landing, files_per_batch).select(
-        F.lit("l").alias("kind"), "order_id", null("timestamp_ntz").alias("created_at"),
-        null("decimal(10,2)").alias("total_amount"), null("bigint").alias("user_id"),
-        "order_items_id", "product_id", "quantity", "unit_price")
-    return o.unionByName(lines)
-
-
-def _new_rows(batch: DataFrame, batch_id: int, orders_root: str, lines_root: str):
-    """Split a micro-batch into orders and lines never seen before and record them."""
-    spark = batch.sparkSession
-    o_new = batch.where(F.col("kind") == "o").select(*ORDER_STATE.fieldNames()).dropDuplicates(["order_id"])
-    l_new = batch.where(F.col("kind") == "l").select(*LINE_STATE.fieldNames()).dropDuplicates(["order_items_id"])
-    o_old = read_before(spark, orders_root, batch_id, ORDER_STATE)
-    l_old = read_before(spark, lines_root, batch_id, LINE_STATE)
-    o_seen = within_range_of(o_old.select("order_id"), "order_id", o_new)
-    l_seen = within_range_of(l_old.select("order_items_id"), "order_items_id", l_new)
-    o_path = write_batch(o_new.join(o_seen, "order_id", "left_anti"), orders_root, batch_id)
-    l_path = write_batch(l_new.join(l_seen, "order_items_id", "left_anti"), lines_root, batch_id)
-    o_add = spark.read.schema(ORDER_STATE).parquet(o_path)
-    l_add = spark.read.schema(LINE_STATE).parquet(l_path)
-    return o_old, l_old, o_add, l_add
-
-
-GROUP_KEYS = ["categoria", "anio"]
-REVENUE_RESULT = T.StructType([
-    T.StructField("categoria", T.StringType()), T.StructField("anio", T.IntegerType()),
-    T.StructField("pedidos", T.LongType()), T.StructField("unidades", T.LongType()),
-    T.StructField("revenue_usd", T.DecimalType(31, 2)),
-])
-GROUP_ORDERS = T.StructType([
-    T.StructField("categoria", T.StringType()), T.StructField("anio", T.IntegerType()),
-    T.StructField("order_id", T.LongType()),
-])
+                  F.min("created_at").alias("first_order_at"), F.max("created_at").alias("last_order_at"),
+                  F.count(F.lit(1)).alias("events")))
+    return _append_changes(stats, target, checkpoint, available_now)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def order_reconciliation(spark: SparkSession, orders_landing: str, lines_landing: str, target: str,
+                         checkpoint: str, available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
+    """Revise each order's OK / DISCREPANCIA verdict whenever its order or a line arrives.
+    An order has one once both have. Read with ``read_current`` by ``order_id``."""
+    orders = order_stream(spark, orders_landing, files_per_batch).select("order_id", "total_amount", F.lit(True).alias("is_order"))
+    lines = line_stream(spark, lines_landing, files_per_batch).withColumn("is_order", F.lit(False))
+    totals = (orders.unionByName(lines, allowMissingColumns=True)
+              .dropDuplicates(["is_order", "order_id", "order_items_id"])
+              .groupBy("order_id")
+              .agg(F.size(F.collect_set("product_id")).cast("long").alias("items_distintos"),
+                   F.sum(line_revenue()).alias("suma_lineas"), F.max("total_amount").alias("total_amount"),
+                   F.count_if("is_order").alias("orders"), F.count(F.lit(1)).alias("events"))
+              .where("orders > 0 and events > orders"))
+    verdicts = totals.select("order_id", "items_distintos", "suma_lineas", "total_amount",
+                             reconciliation_verdict().alias("validacion"), "events")
+    return _append_changes(verdicts, target, checkpoint, available_now)
+
+
+SOLD_LINES = T.StructType([
+    T.StructField("categoria", T.StringType()), T.StructField("anio", T.IntegerType()),
+    T.StructField("order_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
+    T.StructField("revenue", T.DecimalType(21, 2)),
+])
 
 
-def _add(a: str, b: str) -> Column:
-    """a + b where a missing side counts as nothing; NULL only if both are NULL."""
-    return F.when(F.col(a).isNull() & F.col(b).isNull(), None) \
-            .otherwise(F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
+def sold_lines(spark: SparkSession, orders_landing: str, lines_landing: str, product_categories: DataFrame,
+               target: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
+    """Append each line with its category name and year to ``target`` once both it and its
+    order have arrived, in either order. ``product_categories`` is static."""
+    orders = order_stream(spark, orders_landing, files_per_batch).dropDuplicates(["order_id"])
+    lines = line_stream(spark, lines_landing, files_per_batch).dropDuplicates(["order_items_id"])
+    sold = (lines.join(orders.select("order_id", "created_at"), "order_id").join(product_categories, "product_id")
+            .select("categoria", year_of("created_at").alias("anio"), "order_id", "quantity", line_revenue().alias("revenue")))
+    return _write(sold, target, checkpoint, available_now)
 
 
-def revenue_by_category_year(spark: SparkSession, orders_landing: str, lines_landing: str,
-                             product_categories: DataFrame, state: str, checkpoint: str,
+def revenue_by_category_year(spark: SparkSession, sold: str, target: str, checkpoint: str,
                              available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
-    """Keep orders, units and line revenue per category name and year current.
-
-    ``product_categories`` (product_id -> categoria) is static. A line counts
-    once both it and its order have arrived, in either order.
-    """
-    orders_root, lines_root = f"{state}/orders", f"{state}/lines"
-    pairs_root, result_root = f"{state}/group_orders", f"{state}/result"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        o_old, l_old, o_add, l_add = _new_rows(batch, batch_id, orders_root, lines_root)
-        o_all = within_range_of(o_old, "order_id", l_add).unionByName(o_add)
-        matched = (l_add.join(o_all.select("order_id", "created_at"), "order_id")
-                   .unionByName(within_range_of(l_old, "order_id", o_add)
-                                .join(o_add.select("order_id", "created_at"), "order_id")))
-        contrib = (matched.join(product_categories, "product_id")
-                   .select("categoria", year_of("created_at").alias("anio"), "order_id", "quantity",
-                           line_revenue().alias("revenue")))
-        seen = read_before(spark_, pairs_root, batch_id, GROUP_ORDERS)
-        pairs = contrib.select(*GROUP_KEYS, "order_id").distinct()
-        cond = _null_safe(pairs, seen, GROUP_KEYS) & (pairs["order_id"] == seen["order_id"])
-        pairs_path = write_batch(pairs.join(seen, cond, "left_anti"), pairs_root, batch_id)
-        new_pairs = spark_.read.schema(GROUP_ORDERS).parquet(pairs_path)
-        sums = contrib.groupBy(*GROUP_KEYS).agg(F.sum("quantity").alias("_du"), F.sum("revenue").alias("_dr"))
-        counts = new_pairs.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_dp"))
-        delta = sums.join(counts, _null_safe(sums, counts, GROUP_KEYS), "full").select(
-            F.coalesce(sums["categoria"], counts["categoria"]).alias("categoria"),
-            F.coalesce(sums["anio"], counts["anio"]).alias("anio"), "_du", "_dr", "_dp")
-        prev = _latest_snapshot(spark_.createDataFrame([], REVENUE_RESULT), result_root, batch_id, spark_)
-        merged = prev.join(delta, _null_safe(prev, delta, GROUP_KEYS), "full").select(
-            F.coalesce(prev["categoria"], delta["categoria"]).alias("categoria"),
-            F.coalesce(prev["anio"], delta["anio"]).alias("anio"),
-            (F.coalesce(prev["pedidos"], F.lit(0)) + F.coalesce(delta["_dp"], F.lit(0))).alias("pedidos"),
-            prev["unidades"].alias("_u0"), delta["_du"].alias("_u1"),
-            prev["revenue_usd"].alias("_r0"), delta["_dr"].alias("_r1"))
-        snapshot = merged.select("categoria", "anio", F.col("pedidos").cast("bigint").alias("pedidos"),
-                                 _add("_u0", "_u1").cast("bigint").alias("unidades"),
-                                 _add("_r0", "_r1").cast("decimal(31,2)").alias("revenue_usd"))
-        write_batch(snapshot, result_root, batch_id)
-
-    return _start(event_stream(spark, orders_landing, lines_landing, files_per_batch), handle, checkpoint,
-                  available_now)
-
-
-def _latest_snapshot(before: DataFrame, root: str, batch_id: int, spark: SparkSession) -> DataFrame:
-    """The result table as the newest earlier batch left it (read from that batch only)."""
-    last = latest_batch(spark, root, batch_id)
-    if last is None:
-        return before.limit(0)
-    return read_batch(spark, root, last, REVENUE_RESULT)
-
-
-def read_revenue_by_category_year(spark: SparkSession, state: str) -> DataFrame:
-    root = f"{state}/result"
-    last = latest_batch(spark, root)
-    if last is None:
-        return spark.createDataFrame([], REVENUE_RESULT)
-    return read_batch(spark, root, last, REVENUE_RESULT)
-
-
-RECONCILIATION = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("items_distintos", T.LongType()),
-    T.StructField("suma_lineas", T.DecimalType(31, 2)), T.StructField("total_amount", T.DecimalType(10, 2)),
-    T.StructField("validacion", T.StringType()),
-])
-
-
-def order_reconciliation(spark: SparkSession, orders_landing: str, lines_landing: str, state: str,
-                         checkpoint: str, available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
-    """Revise each order's OK / DISCREPANCIA verdict whenever its order or a line arrives."""
-    orders_root, lines_root, verdict_root = f"{state}/orders", f"{state}/lines", f"{state}/verdicts"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        o_old, l_old, o_add, l_add = _new_rows(batch, batch_id, orders_root, lines_root)
-        touched = o_add.select("order_id").unionByName(l_add.select("order_id")).distinct().persist()
-        lines = within_range_of(l_old, "order_id", touched).unionByName(l_add).join(touched, "order_id", "left_semi")
-        orders = within_range_of(o_old, "order_id", touched).unionByName(o_add) \
-            .join(touched, "order_id", "left_semi")
-        totals = lines.groupBy("order_id").agg(F.countDistinct("product_id").alias("items_distintos"),
-                                               F.sum(line_revenue()).alias("suma_lineas"))
-        gap = F.abs(F.col("suma_lineas") - F.col("total_amount"))
-        verdicts = totals.join(orders.select("order_id", "total_amount"), "order_id").select(
-            "order_id", "items_distintos", "suma_lineas", "total_amount",
-            F.when(gap < F.lit(0.01).cast("decimal(3,2)"), "OK").otherwise("DISCREPANCIA").alias("validacion"))
-        write_batch(verdicts, verdict_root, batch_id)
-        touched.unpersist()
-
-    return _start(event_stream(spark, orders_landing, lines_landing, files_per_batch), handle, checkpoint,
-                  available_now)
-
-
-def read_order_reconciliation(spark: SparkSession, state: str) -> DataFrame:
-    """Current verdicts: the newest revision per order."""
-    return latest_per_key(read_all(spark, f"{state}/verdicts", RECONCILIATION), "order_id")
+    """Keep orders, units and line revenue per category name and year current, from the
+    folder that ``sold_lines`` writes. Read with ``read_current`` by ``categoria`` and ``anio``."""
+    lines = _stream(spark, sold, SOLD_LINES, files_per_batch)
+    orders = lines.select("categoria", "anio", "order_id").dropDuplicates()
+    totals = (lines.drop("order_id").unionByName(orders, allowMissingColumns=True)
+              .groupBy("categoria", "anio")
+              .agg(F.count("order_id").alias("pedidos"), F.sum("quantity").alias("unidades"),
+                   F.sum("revenue").alias("revenue_usd"), F.count(F.lit(1)).alias("events")))
+    return _append_changes(totals, target, checkpoint, available_now)
 
 
 # ---- event-time windows with a watermark ---------------------------------------------

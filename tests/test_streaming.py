@@ -30,6 +30,15 @@ def land(spark, data_dir, name, landing, parts=4):
     return go
 
 
+def forget_last_commit(checkpoint):
+    """Make the last micro-batch run again at the next start."""
+    commits = f"{checkpoint}/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+
+
 @pytest.fixture
 def small(data_dir):
     return f"{data_dir}/sf0.001"
@@ -55,7 +64,7 @@ def test_customer_stats_match_batch(spark, small, tmp_dir):
     streams.customer_stats(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
     go(1, 4)
     streams.customer_stats(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
-    got = streams.read_customer_stats(spark, f"{tmp_dir}/out")
+    got = streams.read_current(spark, f"{tmp_dir}/out", ["user_id"])
     expected = customers.customer_lifetime_value(Shop.from_exports(spark, small)).drop("avg_order_value")
     assert rows(got) == rows(expected)
 
@@ -68,23 +77,24 @@ def test_two_stream_reports_match_batch(spark, small, tmp_dir):
     lines(0, 3)
     orders(0, 1)
 
-    def q1():
-        return streams.revenue_by_category_year(spark, f"{tmp_dir}/lo/*", f"{tmp_dir}/ll/*",
-                                                shop.product_categories, f"{tmp_dir}/rev", f"{tmp_dir}/ck1")
+    landings = f"{tmp_dir}/lo/*", f"{tmp_dir}/ll/*"
 
-    def q2():
-        return streams.order_reconciliation(spark, f"{tmp_dir}/lo/*", f"{tmp_dir}/ll/*", f"{tmp_dir}/rec",
-                                            f"{tmp_dir}/ck2")
+    def run():
+        streams.sold_lines(spark, *landings, shop.product_categories, f"{tmp_dir}/sold", f"{tmp_dir}/ck1").awaitTermination()
+        streams.revenue_by_category_year(spark, f"{tmp_dir}/sold", f"{tmp_dir}/rev", f"{tmp_dir}/ck2").awaitTermination()
+        streams.order_reconciliation(spark, *landings, f"{tmp_dir}/rec", f"{tmp_dir}/ck3").awaitTermination()
 
-    q1().awaitTermination()
-    q2().awaitTermination()
+    run()
     orders(1, 4)
     lines(3, 4)
-    q1().awaitTermination()
-    q2().awaitTermination()
-    assert rows(streams.read_revenue_by_category_year(spark, f"{tmp_dir}/rev")) == \
+    run()
+    # Forget that the last micro-batches committed, as after a crash; they run again.
+    for checkpoint in ("ck1", "ck2", "ck3"):
+        forget_last_commit(f"{tmp_dir}/{checkpoint}")
+    run()
+    assert rows(streams.read_current(spark, f"{tmp_dir}/rev", ["categoria", "anio"])) == \
         rows(sales.revenue_by_category_year(shop))
-    assert rows(streams.read_order_reconciliation(spark, f"{tmp_dir}/rec")) == rows(sales.reconcile_orders(shop))
+    assert rows(streams.read_current(spark, f"{tmp_dir}/rec", ["order_id"])) == rows(sales.reconcile_orders(shop))
 
 
 def test_hourly_counts_never_exceed_batch(spark, small, tmp_dir):
@@ -103,13 +113,8 @@ def test_replayed_micro_batch_is_not_counted_twice(spark, small, tmp_dir):
     go = land(spark, small, "shop_orders", f"{tmp_dir}/land")
     go(0, 4)
     streams.ingest_orders(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
-    # Forget that the last micro-batch committed, as after a crash between its
-    # write and its commit; the restart runs it again.
-    commits = f"{tmp_dir}/ck/commits"
-    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
-    os.remove(f"{commits}/{last}")
-    if os.path.exists(f"{commits}/.{last}.crc"):
-        os.remove(f"{commits}/.{last}.crc")
+    # As after a crash between the last micro-batch's write and its commit.
+    forget_last_commit(f"{tmp_dir}/ck")
     streams.ingest_orders(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
     got = streams.read_ingested(spark, f"{tmp_dir}/out", streams.ORDER_STATE)
     assert got.count() == got.select("order_id").distinct().count()
