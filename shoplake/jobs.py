@@ -7,62 +7,39 @@ itself lives in :mod:`shoplake.plans` and works on any DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import (after_sales, approximate, categories, customers, graphs, modeling, orders, prepare, products,
-                            quality, sales, tables)
-from shoplake.plans.loading import load_shop as _load_shop
-from shoplake.plans import loading
-from shoplake.plans.loading import prepared_tables
+from shoplake.plans import (after_sales, approximate, categories, customers, graphs, loading, modeling, orders, prepare,
+                            products, quality, quarantine, sales, tables)
 from shoplake.plans.model import RawExports, Shop
-from shoplake.plans.quarantine import load_shop_with_quarantine as _load_with_quarantine
 from shoplake.session import new_work_dir
 from shoplake.sources.exports import read_export
 
+Job = Callable[[SparkSession, str], DataFrame]
 
-def _shop(spark: SparkSession, export_dir: str) -> Shop:
-    return Shop.from_exports(spark, export_dir)
-
-
-# ---- typing steps ----------------------------------------------------------
-def country_code_map(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).country_code_map
-
-
-def category_name_lookup(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).category_names
-
-
-def prepare_countries(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).countries
-
-
-def prepare_categories(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).categories
-
-
-def prepare_shipping_regions(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).shipping_regions
-
-
-def prepare_users(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).users_all
-
-
-def prepare_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).products
-
-
-def prepare_product_details(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).product_details
 
+def _job(report: Callable[..., DataFrame], *exports: str) -> Job:
+    """``report`` on the shop of an export folder and on the raw ``exports`` named."""
+    def job(spark: SparkSession, export_dir: str) -> DataFrame:
+        return report(Shop.from_exports(spark, export_dir), *[read_export(spark, export_dir, e) for e in exports])
 
-def prepare_orders(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).orders_all
+    job.__doc__ = report.__doc__
+    return job
 
 
-def prepare_order_items(spark: SparkSession, export_dir: str) -> DataFrame:
-    return _shop(spark, export_dir).items_all
+# ---- typing steps ----------------------------------------------------------
+country_code_map = _job(lambda shop: shop.country_code_map)
+category_name_lookup = _job(lambda shop: shop.category_names)
+prepare_countries = _job(lambda shop: shop.countries)
+prepare_categories = _job(lambda shop: shop.categories)
+prepare_shipping_regions = _job(lambda shop: shop.shipping_regions)
+prepare_users = _job(lambda shop: shop.users_all)
+prepare_products = _job(lambda shop: shop.products)
+prepare_product_details = _job(lambda shop: shop.product_details)
+prepare_orders = _job(lambda shop: shop.orders_all)
+prepare_order_items = _job(lambda shop: shop.items_all)
 
 
 def fill_category_names_report(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -72,249 +49,80 @@ def fill_category_names_report(spark: SparkSession, export_dir: str) -> DataFram
 
 def validate_shop_load(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every key violation of the prepared exports, against empty stored tables."""
-    return loading.validate_shop_load(prepared_tables(_shop(spark, export_dir)))
+    return loading.validate_shop_load(loading.prepared_tables(Shop.from_exports(spark, export_dir)))
 
 
 # ---- sales -----------------------------------------------------------------
-def order_volume(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.order_volume(_shop(spark, export_dir))
-
-
-def most_expensive_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.most_expensive_products(_shop(spark, export_dir))
-
-
-def first_order_by_user(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.first_order_by_user(_shop(spark, export_dir))
-
-
-def average_order_value(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.average_order_value(_shop(spark, export_dir))
-
-
-def best_selling_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.best_selling_products(_shop(spark, export_dir))
-
-
-def users_without_orders(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.users_without_orders(_shop(spark, export_dir))
-
-
-def reconcile_orders(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.reconcile_orders(_shop(spark, export_dir))
-
-
-def sales_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.sales_by_category(_shop(spark, export_dir))
-
-
-def top_spenders(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.top_spenders(_shop(spark, export_dir))
-
-
-def revenue_by_category_year(spark: SparkSession, export_dir: str) -> DataFrame:
-    return sales.revenue_by_category_year(_shop(spark, export_dir))
-
-
-
+order_volume = _job(sales.order_volume)
+most_expensive_products = _job(sales.most_expensive_products)
+first_order_by_user = _job(sales.first_order_by_user)
+average_order_value = _job(sales.average_order_value)
+best_selling_products = _job(sales.best_selling_products)
+users_without_orders = _job(sales.users_without_orders)
+reconcile_orders = _job(sales.reconcile_orders)
+sales_by_category = _job(sales.sales_by_category)
+top_spenders = _job(sales.top_spenders)
+revenue_by_category_year = _job(sales.revenue_by_category_year)
 
 # ---- categories ------------------------------------------------------------
-def category_country_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return categories.category_country_revenue(_shop(spark, export_dir))
-
-
-def late_landing_rate_by_month(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.late_landing_rate_by_month(_shop(spark, export_dir))
-
-
-def revenue_by_category_month(spark: SparkSession, export_dir: str) -> DataFrame:
-    return categories.revenue_by_category_month(_shop(spark, export_dir))
-
-
-def running_revenue_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
-    return categories.running_revenue_by_category(_shop(spark, export_dir))
-
-
-def category_growth_year_over_year(spark: SparkSession, export_dir: str) -> DataFrame:
-    return categories.category_growth_year_over_year(_shop(spark, export_dir))
-
-
-def category_revenue_share(spark: SparkSession, export_dir: str) -> DataFrame:
-    return categories.category_revenue_share(_shop(spark, export_dir))
-
-
-def top_products_per_category(spark: SparkSession, export_dir: str) -> DataFrame:
-    return categories.top_products_per_category(_shop(spark, export_dir))
-
-
-
+category_country_revenue = _job(categories.category_country_revenue)
+late_landing_rate_by_month = _job(orders.late_landing_rate_by_month)
+revenue_by_category_month = _job(categories.revenue_by_category_month)
+running_revenue_by_category = _job(categories.running_revenue_by_category)
+category_growth_year_over_year = _job(categories.category_growth_year_over_year)
+category_revenue_share = _job(categories.category_revenue_share)
+top_products_per_category = _job(categories.top_products_per_category)
 
 # ---- customers -------------------------------------------------------------
-def repeat_purchase_rate_by_cohort(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.repeat_purchase_rate_by_cohort(_shop(spark, export_dir))
-
-
-def monthly_cohort_retention(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.monthly_cohort_retention(_shop(spark, export_dir))
-
-
-def customer_lifetime_value(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.customer_lifetime_value(_shop(spark, export_dir))
-
-
-def rfm_scores(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.rfm_scores(_shop(spark, export_dir))
-
-
-def days_to_first_order(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.days_to_first_order(_shop(spark, export_dir))
-
-
-def new_vs_returning_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.new_vs_returning_revenue(_shop(spark, export_dir))
-
-
-def inactive_users(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.inactive_users(_shop(spark, export_dir))
-
-
-def users_by_email_domain(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.users_by_email_domain(_shop(spark, export_dir))
-
-
-def user_signups_by_country_month(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.user_signups_by_country_month(_shop(spark, export_dir))
-
-
-def namesake_users(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.namesake_users(_shop(spark, export_dir))
-
-
-def duplicate_emails(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.duplicate_emails(_shop(spark, export_dir))
-
-
-def unresolved_country_codes(spark: SparkSession, export_dir: str) -> DataFrame:
-    return customers.unresolved_country_codes(_shop(spark, export_dir))
-
-
-
+repeat_purchase_rate_by_cohort = _job(customers.repeat_purchase_rate_by_cohort)
+monthly_cohort_retention = _job(customers.monthly_cohort_retention)
+customer_lifetime_value = _job(customers.customer_lifetime_value)
+rfm_scores = _job(customers.rfm_scores)
+days_to_first_order = _job(customers.days_to_first_order)
+new_vs_returning_revenue = _job(customers.new_vs_returning_revenue)
+inactive_users = _job(customers.inactive_users)
+users_by_email_domain = _job(customers.users_by_email_domain)
+user_signups_by_country_month = _job(customers.user_signups_by_country_month)
+namesake_users = _job(customers.namesake_users)
+duplicate_emails = _job(customers.duplicate_emails)
+unresolved_country_codes = _job(customers.unresolved_country_codes)
 
 # ---- orders ----------------------------------------------------------------
-def revenue_by_country_year(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.revenue_by_country_year(_shop(spark, export_dir))
-
-
-def sales_by_shipping_zone(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.sales_by_shipping_zone(_shop(spark, export_dir))
-
-
-def estimated_delivery_dates(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.estimated_delivery_dates(_shop(spark, export_dir))
-
-
-def reconciliation_summary_by_month(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.reconciliation_summary_by_month(_shop(spark, export_dir))
-
-
-def orders_without_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.orders_without_lines(_shop(spark, export_dir))
-
-
-def basket_size_distribution(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.basket_size_distribution(_shop(spark, export_dir))
-
-
-def order_hourly_pattern(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.order_hourly_pattern(_shop(spark, export_dir))
-
-
-def late_landed_orders(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.late_landed_orders(_shop(spark, export_dir))
-
-
-def order_shipping_weight(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.order_shipping_weight(_shop(spark, export_dir))
-
-
-def average_order_value_by_year(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.average_order_value_by_year(_shop(spark, export_dir))
-
-
-def order_value_percentiles(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.order_value_percentiles(_shop(spark, export_dir))
-
-
-
+revenue_by_country_year = _job(orders.revenue_by_country_year)
+sales_by_shipping_zone = _job(orders.sales_by_shipping_zone)
+estimated_delivery_dates = _job(orders.estimated_delivery_dates)
+reconciliation_summary_by_month = _job(orders.reconciliation_summary_by_month)
+orders_without_lines = _job(orders.orders_without_lines)
+basket_size_distribution = _job(orders.basket_size_distribution)
+order_hourly_pattern = _job(orders.order_hourly_pattern)
+late_landed_orders = _job(orders.late_landed_orders)
+order_shipping_weight = _job(orders.order_shipping_weight)
+average_order_value_by_year = _job(orders.average_order_value_by_year)
+order_value_percentiles = _job(orders.order_value_percentiles)
 
 # ---- products --------------------------------------------------------------
-def unit_price_vs_list_price(spark: SparkSession, export_dir: str) -> DataFrame:
-    return products.unit_price_vs_list_price(_shop(spark, export_dir))
-
-
-def discount_depth_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
-    return products.discount_depth_by_category(_shop(spark, export_dir))
-
-
-def stock_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
-    return products.stock_coverage(_shop(spark, export_dir))
-
-
-def sales_by_rating(spark: SparkSession, export_dir: str) -> DataFrame:
-    return products.sales_by_rating(_shop(spark, export_dir))
-
-
-def pareto_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    return products.pareto_products(_shop(spark, export_dir))
-
-
-def product_details_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
-    return products.product_details_coverage(_shop(spark, export_dir))
-
-
-
+unit_price_vs_list_price = _job(products.unit_price_vs_list_price)
+discount_depth_by_category = _job(products.discount_depth_by_category)
+stock_coverage = _job(products.stock_coverage)
+sales_by_rating = _job(products.sales_by_rating)
+pareto_products = _job(products.pareto_products)
+product_details_coverage = _job(products.product_details_coverage)
 
 # ---- quality ---------------------------------------------------------------
-def duplicate_rows_report(spark: SparkSession, export_dir: str) -> DataFrame:
-    return quality.duplicate_rows_report(_shop(spark, export_dir))
-
-
-def foreign_key_orphans(spark: SparkSession, export_dir: str) -> DataFrame:
-    return quality.foreign_key_orphans(_shop(spark, export_dir))
-
+duplicate_rows_report = _job(quality.duplicate_rows_report)
+foreign_key_orphans = _job(quality.foreign_key_orphans)
 
 # ---- approximate -----------------------------------------------------------
-def approx_order_value_percentiles(spark: SparkSession, export_dir: str) -> DataFrame:
-    return approximate.approx_order_value_percentiles(_shop(spark, export_dir))
-
-
-def approx_distinct_buyers_by_category_month(spark: SparkSession, export_dir: str) -> DataFrame:
-    return approximate.approx_distinct_buyers_by_category_month(_shop(spark, export_dir))
-
-
-def heavy_hitter_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    return approximate.heavy_hitter_products(_shop(spark, export_dir))
-
-
-def approx_revenue_by_category_sample(spark: SparkSession, export_dir: str) -> DataFrame:
-    return approximate.approx_revenue_by_category_sample(_shop(spark, export_dir))
-
+approx_order_value_percentiles = _job(approximate.approx_order_value_percentiles)
+approx_distinct_buyers_by_category_month = _job(approximate.approx_distinct_buyers_by_category_month)
+heavy_hitter_products = _job(approximate.heavy_hitter_products)
+approx_revenue_by_category_sample = _job(approximate.approx_revenue_by_category_sample)
 
 # ---- returns, deliveries and payments -----------------------------------------
-def net_revenue_by_category_year(spark: SparkSession, export_dir: str) -> DataFrame:
-    return after_sales.net_revenue_by_category_year(_shop(spark, export_dir), read_export(spark, export_dir, "shop_order_returns"))
-
-
-def return_rate_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
-    return after_sales.return_rate_by_category(_shop(spark, export_dir), read_export(spark, export_dir, "shop_order_returns"))
-
-
-def reconcile_returns(spark: SparkSession, export_dir: str) -> DataFrame:
-    return after_sales.reconcile_returns(_shop(spark, export_dir), read_export(spark, export_dir, "shop_order_returns"))
-
-
-def shipping_delay_by_zone(spark: SparkSession, export_dir: str) -> DataFrame:
-    return after_sales.shipping_delay_by_zone(_shop(spark, export_dir), read_export(spark, export_dir, "shop_deliveries"))
+net_revenue_by_category_year = _job(after_sales.net_revenue_by_category_year, "shop_order_returns")
+return_rate_by_category = _job(after_sales.return_rate_by_category, "shop_order_returns")
+reconcile_returns = _job(after_sales.reconcile_returns, "shop_order_returns")
+shipping_delay_by_zone = _job(after_sales.shipping_delay_by_zone, "shop_deliveries")
 
 
 def foreign_payments_in_usd(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -323,40 +131,24 @@ def foreign_payments_in_usd(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 # ---- graphs ----------------------------------------------------------------
-def frequently_bought_together(spark: SparkSession, export_dir: str) -> DataFrame:
-    return graphs.frequently_bought_together(_shop(spark, export_dir))
-
-
-def copurchase_components(spark: SparkSession, export_dir: str) -> DataFrame:
-    return graphs.copurchase_components(_shop(spark, export_dir))
-
-
-def copurchase_product_rank(spark: SparkSession, export_dir: str) -> DataFrame:
-    return graphs.copurchase_product_rank(_shop(spark, export_dir))
-
+frequently_bought_together = _job(graphs.frequently_bought_together)
+copurchase_components = _job(graphs.copurchase_components)
+copurchase_product_rank = _job(graphs.copurchase_product_rank)
 
 # ---- modeling --------------------------------------------------------------
-def customer_segments(spark: SparkSession, export_dir: str) -> DataFrame:
-    return modeling.customer_segments(_shop(spark, export_dir))
-
-
-def product_recommendations(spark: SparkSession, export_dir: str) -> DataFrame:
-    return modeling.product_recommendations(_shop(spark, export_dir))
-
-
-def monthly_revenue_forecast(spark: SparkSession, export_dir: str) -> DataFrame:
-    return modeling.monthly_revenue_forecast(_shop(spark, export_dir))
-
+customer_segments = _job(modeling.customer_segments)
+product_recommendations = _job(modeling.product_recommendations)
+monthly_revenue_forecast = _job(modeling.monthly_revenue_forecast)
 
 # ---- written tables and loads ------------------------------------------------
 def order_line_facts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Write the line facts to a fresh folder under the shared root and read them back."""
-    return tables.write_order_line_facts(_shop(spark, export_dir), new_work_dir(spark, "order_line_facts"))
+    return tables.write_order_line_facts(Shop.from_exports(spark, export_dir), new_work_dir(spark, "order_line_facts"))
 
 
 def product_catalog(spark: SparkSession, export_dir: str) -> DataFrame:
     """Write the product catalog to a fresh folder under the shared root and read it back."""
-    return tables.write_product_catalog(_shop(spark, export_dir), new_work_dir(spark, "product_catalog"))
+    return tables.write_product_catalog(Shop.from_exports(spark, export_dir), new_work_dir(spark, "product_catalog"))
 
 
 def load_shop(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -364,7 +156,7 @@ def load_shop(spark: SparkSession, export_dir: str) -> DataFrame:
     per-table summary (nothing is written when any key check fails)."""
     location = new_work_dir(spark, "warehouse")
     database = "shop_" + location.rsplit("/", 1)[-1][:12]
-    return _load_shop(spark, _shop(spark, export_dir), database, location=location, fail_on_violation=False)
+    return loading.load_shop(spark, Shop.from_exports(spark, export_dir), database, location=location, fail_on_violation=False)
 
 
 def load_shop_with_quarantine(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -372,4 +164,4 @@ def load_shop_with_quarantine(spark: SparkSession, export_dir: str) -> DataFrame
     set the others aside there; returns the counts per table."""
     location = new_work_dir(spark, "warehouse")
     database = "sound_" + location.rsplit("/", 1)[-1][:12]
-    return _load_with_quarantine(spark, _shop(spark, export_dir), database, location)
+    return quarantine.load_shop_with_quarantine(spark, Shop.from_exports(spark, export_dir), database, location)
