@@ -1,6 +1,8 @@
 """Shared test helpers: result normalisation and small in-memory shops."""
 
+import contextlib
 import decimal
+import io
 
 from pyspark.sql import functions as F
 
@@ -47,3 +49,11 @@ def shop_from_rows(spark, countries, categories, payloads, regions, users, produ
                               "product_id bigint"),
     )
     return Shop(raw)
+
+
+def plan(df):
+    """What ``explain`` prints; after an action, the final adaptive plan comes first."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

@@ -2,13 +2,10 @@
 Cartesian product, and scan only the columns they use. Results do not depend
 on the number of shuffle partitions."""
 
-import contextlib
-import io
-
 import pytest
 
 from shoplake import jobs
-from tests.helpers import as_set
+from tests.helpers import as_set, plan
 
 REPORTS = ["order_volume", "first_order_by_user", "best_selling_products", "users_without_orders",
            "reconcile_orders", "sales_by_category", "top_spenders", "revenue_by_category_year",
@@ -19,13 +16,6 @@ REPORTS = ["order_volume", "first_order_by_user", "best_selling_products", "user
            "foreign_key_orphans", "validate_shop_load"]
 
 
-def plan(df):
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
-    return out.getvalue()
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_native_plan_without_cartesian_products(spark, data_dir, name):
     job = getattr(jobs, name)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shoplake import jobs
 from shoplake.plans import categories, customers, orders, products, sales, tables
+from shoplake.plans.model import Shop
 from shoplake.sources.exports import export_path
 from tests.conftest import duck
-from tests.helpers import as_set
+from tests.helpers import as_set, plan
 
 CHECKED = {
     "sales_by_category": sales, "top_spenders": sales, "revenue_by_category_year": sales,
@@ -51,6 +52,8 @@ def forced_skew_handling(spark):
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            # A partition is split between the tasks that wrote it, so these must stay several.
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "16"}
     old = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
@@ -97,3 +100,13 @@ def test_core_reports_exact_under_hot_keys(spark, skewed, forced_skew_handling):
         assert r.suma_lineas == sums.get(r.order_id)
         close = None not in (r.suma_lineas, totals[r.order_id]) and abs(r.suma_lineas - totals[r.order_id]) < Decimal("0.01")
         assert r.validacion == ("OK" if close else "DISCREPANCIA")
+
+
+@pytest.mark.parametrize("module,name", [(tables, "order_line_facts"), (orders, "estimated_delivery_dates")])
+def test_join_on_a_hot_user_is_split(spark, skewed, forced_skew_handling, module, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    report = getattr(module, name)(Shop.from_exports(spark, skewed))
+    report.collect()
+    final = plan(report).split("Initial Plan")[0]
+    assert "skew=true" in final
+    assert "BroadcastHashJoin" in final, "small lookups are still broadcast"
