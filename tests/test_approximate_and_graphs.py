@@ -1,8 +1,10 @@
 """Approximate reports stay within their stated bounds of the exact answer;
 graph jobs agree with plain in-memory algorithms on the small scale."""
 
+import datetime as dt
 import math
 from collections import defaultdict
+from decimal import Decimal as D
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import approximate, graphs, orders
 from shoplake.plans.model import Shop
+from tests.helpers import shop_from_rows
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +89,29 @@ def test_sampled_revenue_equals_the_same_sample_by_hand(shop):
         assert abs(value - expected[cat] / fraction) <= 1e-6 * max(1.0, value)
 
 
+def test_sampled_revenue_lies_within_three_standard_errors(shop):
+    lines = shop.items.join(shop.product_categories, "product_id")
+    value = F.col("quantity").cast("double") * F.col("unit_price").cast("double")
+    exact = {r.categoria: r for r in lines.groupBy("categoria").agg(F.sum(value).alias("total"), F.sum(value * value).alias("squares")).collect()}
+    got = {r.categoria: r.revenue_estimate for r in approximate.approx_revenue_by_category_sample(shop).collect()}
+    near = [abs((got.get(c) or 0) - (r.total or 0)) <= 3 * math.sqrt(99 * (r.squares or 0)) for c, r in exact.items()]
+    assert sum(near) >= 0.8 * len(near)
+    whole = {r.categoria: r.revenue_estimate for r in approximate.approx_revenue_by_category_sample(shop, fraction=1.0).collect()}
+    assert whole == {c: pytest.approx(r.total, rel=1e-12) for c, r in exact.items()}
+
+
+def test_a_long_chain_of_products_is_one_component(spark):
+    # Made-up orders that each hold a product and the next one.
+    n = 300
+    shop = shop_from_rows(
+        spark, countries=[], categories=[(1, "tools", "Tools")], payloads=[], regions=[], users=[], details=[],
+        products=[(p, f"Part {p}", D("1.00"), 1) for p in range(1, n + 2)],
+        orders=[(o, "2024-01-01", D("2.00"), None, dt.datetime(2024, 1, 1)) for o in range(1, n + 1)],
+        items=[(2 * o + k, 1, D("1.00"), o, o + k) for o in range(1, n + 1) for k in (0, 1)])
+    found = graphs.copurchase_components(shop).collect()
+    assert {r.product_id: r.component_id for r in found} == {p: 1 for p in range(1, n + 2)}
+
+
 def _incidence(shop):
     rows = graphs.incidence(shop).collect()
     by_order = defaultdict(set)

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from shoplake.plans import sales
+from shoplake.plans import customers, products, sales
 from tests.helpers import shop_from_rows
 
 T = dt.datetime
@@ -88,3 +88,42 @@ def test_revenue_by_category_year(shop):
     assert rows(sales.revenue_by_category_year(shop)) == [
         ("Tools", 2023, 1, 2, D("20.00")), ("Toys", 2023, 1, 2, D("20.00")),
         ("Toys", 2024, 1, 3, D("7.50")), (None, 2024, 1, 1, D("5.00"))]
+
+
+@pytest.fixture(scope="module")
+def returning(spark):
+    """Customers who come back, one unknown to the user table (9), and a stock count."""
+    return shop_from_rows(
+        spark, countries=[("AA", "Aland", "X", 1)], categories=[(1, "tools", "Tools")], payloads=[], regions=[],
+        users=[(1, "Ana", "a@example.com", "2024-01-05", None), (2, "Bo", "b@example.com", "2024-01-20", None),
+               (3, "Cy", "c@example.com", None, None), (4, "Di", "d@example.com", "2024-02-01", None)],
+        products=[(1, "Hammer", D("1.00"), 1), (2, "Saw", D("1.00"), 1), (3, "Nail", D("1.00"), 1)],
+        details=[(1, 7, 4.0, 1.0), (1, 6, 4.0, 1.0), (3, 4, 4.0, 1.0)],
+        orders=[(1, "2024-01-31 23:59:59", D("10.00"), 1, T(2024, 2, 1)), (2, "2024-02-01 00:00:00", D("20.00"), 1, T(2024, 2, 1)),
+                (3, "2024-04-15", D("5.00"), 1, T(2024, 4, 15)), (4, "2024-01-10", D("50.00"), 2, T(2024, 1, 10)),
+                (5, "2024-04-01", None, 2, T(2024, 4, 1)), (6, "2024-02-10", D("35.00"), 9, T(2024, 2, 10)),
+                (6, "2024-02-10", D("35.00"), 9, T(2024, 2, 10)), (7, None, D("1.00"), 3, T(2024, 3, 1))],
+        items=[(1, 5, D("1.00"), 1, 1), (2, 3, D("1.00"), 2, 1), (3, None, D("1.00"), 3, 1),
+               (4, 2, D("1.00"), 5, 2), (4, 2, D("1.00"), 5, 2)])
+
+
+def test_monthly_cohort_retention(returning):
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert sorted(rows(customers.monthly_cohort_retention(returning))) == [
+        (jan, 0, 2, 2), (jan, 1, 1, 2), (jan, 3, 2, 2), (feb, 0, 1, 1)]
+
+
+def test_repeat_purchase_rate_by_cohort(returning):
+    assert set(rows(customers.repeat_purchase_rate_by_cohort(returning))) == {
+        (dt.date(2024, 1, 1), 2, 2, 2, 1.0), (dt.date(2024, 2, 1), 1, 0, 0, None), (None, 1, 1, 0, 0.0)}
+
+
+def test_rfm_scores(returning):
+    assert sorted(rows(customers.rfm_scores(returning, as_of=T(2024, 5, 1)))) == [
+        (1, 16, 3, D("35.00"), 5, 5, 4), (2, 30, 2, D("50.00"), 4, 4, 5), (9, 81, 1, D("35.00"), 2, 2, 4)]
+
+
+def test_stock_coverage(returning):
+    """The 90 days begin with the first second of February."""
+    assert sorted(rows(products.stock_coverage(returning, as_of=T(2024, 5, 1)))) == [
+        (1, 6, 3, 180.0), (2, None, 2, None), (3, 4, 0, None)]

@@ -3,15 +3,19 @@ small made-up exports written by the tests."""
 
 import datetime as dt
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.plans import loading
 from shoplake.plans.loading import ShopLoadError, append_increment, load_shop, validate_shop_load, prepared_tables
 from shoplake.plans.model import Shop
+from shoplake.schema import LOAD_ORDER
 from shoplake.sources.catalog import qualified
 from shoplake.sources.csv_export import read_csv, write_csv
 from shoplake.sources.exports import export_path
+from tests.helpers import as_set
 
 T = dt.datetime
 
@@ -146,3 +150,67 @@ def test_bad_text_anywhere_fails_before_any_write(spark, tmp_dir):
     with pytest.raises(Exception):
         load_shop(spark, Shop.from_exports(spark, f"{tmp_dir}/in"), "load_bad_text", location=f"{tmp_dir}/wh")
     assert sum(stored_counts(spark, "load_bad_text").values()) == 0
+
+
+#: The rows of ``write_exports`` as files. Columns change places from file to file.
+SHOP_FILES = {
+    "shop_countries/1.csv": "code,name,region,population\nAA,Aland,X,10\n",
+    "shop_countries/2.csv": "population,region,note,name,code\n20,Y,a column of its own,Namarra,NA\n",
+    "shop_categories/1.csv": "slug,name,id\ntools,,1\n",
+    "category_payload/1.json": '\n [{"slug": "tools", "name": "Tools"}]',
+    "shop_shipping_regions/1.csv": "country_code,region,shipping_zone,estimated_days\nNA,Y,EMEA,4\n",
+    "shop_users/1.csv": "id,name,email,created_at,country_code\n1,Ana,a@example.com,2024-01-01,NA\n",
+    "shop_users/2.csv": "name,id,country_code,created_at,email\nBo,2,XX,,b@example.com\n",
+    "shop_products/1.csv": "id,name,price,category_id\n10,Hammer,9.99,1\n",
+    "shop_product_details/1.csv": "product_id,stock,rating,weight\n10,3,4.7,2.0\n",
+    "shop_orders/1.csv": "id,order_date,total_amount,user_id\n100,2024-02-02 10:00:00,19.98,1\n101,2024-02-03,9.99,\n",
+    "shop_order_items/1.csv": "id,quantity,unit_price,order_id,product_id\n1000,2,9.99,100,10\n1001,1,9.99,101,10\n",
+}
+
+
+def write_shop_files(out, changed=()):
+    for name, text in (SHOP_FILES | dict(changed)).items():
+        path = Path(out, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+
+
+def test_load_from_files_stores_what_a_load_from_parquet_does(spark, tmp_dir):
+    write_exports(spark, f"{tmp_dir}/in")
+    write_shop_files(f"{tmp_dir}/files")
+    load_shop(spark, Shop.from_exports(spark, f"{tmp_dir}/in"), "load_parquet", location=f"{tmp_dir}/w1")
+    load_shop(spark, Shop.from_files(spark, f"{tmp_dir}/files"), "load_files", location=f"{tmp_dir}/w2")
+    for table in stored_counts(spark, "load_files"):
+        stored = [spark.table(qualified(db, table)) for db in ("load_parquet", "load_files")]
+        assert stored[0].schema == stored[1].schema
+        assert as_set(stored[0].collect()) == as_set(stored[1].collect()), table
+
+
+def test_one_file_without_a_required_column_fails_the_load(spark, tmp_dir):
+    write_shop_files(tmp_dir, {"shop_users/2.csv": "phone,id,country_code,created_at,email\n555,2,XX,,b@example.com\n"})
+    with pytest.raises(ValueError, match="name"):
+        Shop.from_files(spark, tmp_dir)
+
+
+def test_load_stopped_around_the_log_entry_of_every_table_ends_like_any_other(spark, tmp_dir, monkeypatch):
+    write_exports(spark, f"{tmp_dir}/in")
+    shop = Shop.from_exports(spark, f"{tmp_dir}/in")
+    record = loading._record
+    for table in [spec.name for spec in LOAD_ORDER]:
+        for logged in (False, True):
+            def stopping(*args):
+                here = args[3] == "done" and table in args[4]
+                if logged or not here:
+                    record(*args)
+                if here:
+                    raise InterruptedError
+
+            with monkeypatch.context() as patch:
+                patch.setattr(loading, "_record", stopping)
+                with pytest.raises(InterruptedError):
+                    load_shop(spark, shop, "load_stopped", load_id="L1", location=f"{tmp_dir}/w1")
+    load_shop(spark, shop, "load_stopped", load_id="L1", location=f"{tmp_dir}/w1")
+    load_shop(spark, shop, "load_whole", location=f"{tmp_dir}/w2")
+    for table in stored_counts(spark, "load_whole"):
+        stored = [spark.table(qualified(db, table)).collect() for db in ("load_stopped", "load_whole")]
+        assert as_set(stored[0]) == as_set(stored[1]), table
