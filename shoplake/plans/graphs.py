@@ -87,37 +87,32 @@ def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float
     sum over orders o holding v of (S_o - r(v)/W(v)), where S_o sums r(u)/W(u)
     over the products of o. Products with W = 0 spread their rank evenly.
 
-    Orders with the same products are one row with a weight, so a round works on
-    distinct baskets only. Ranks start uniform, which already gives every
-    connected component its final share of the total (proportional to its
-    size), so only the spread inside components has to converge. Each round shrinks
-    the distance to the result by ``damping``; rounds stop when no rank moves by
-    more than ``tolerance`` relative, and the remaining error is then at most
-    tolerance * damping / (1 - damping), below 1e-7 by default.
+    All products with W = 0 have the same rank, which follows from their number, so only
+    the others take part in the rounds. Orders with the same products are one row with
+    a weight. Ranks start uniform, which already gives every connected component its
+    final share of the total (proportional to its size), so only the spread inside
+    components has to converge. Each round shrinks the distance to the result by
+    ``damping``; rounds stop when no rank moves by more than ``tolerance`` relative, and
+    the remaining error is then at most tolerance * damping / (1 - damping), below 1e-7
+    by default.
     """
     sets = checkpoint(baskets(shop))
     weights = sets.groupBy("product_id").agg(F.sum((F.col("_m") - 1) * F.col("_n")).alias("_w"))
-    products = incidence(shop).select("product_id").distinct()
-    verts = checkpoint(products.join(weights, "product_id", "left").fillna({"_w": 0}))
-    n = verts.count()
-    ranks = verts.withColumn("rank", F.lit(1.0 / max(1, n)))
-    dangling = verts.where("_w = 0").count() / max(1, n)
+    products = checkpoint(incidence(shop).select("product_id").distinct().join(weights, "product_id", "left"))
+    n, connected = products.agg(F.count(F.lit(1)), F.count("_w")).first()
+    least = (1 - damping) / max(1, n - damping * (n - connected))
+    ranks = products.where("_w is not null").withColumn("rank", F.lit(least / (1 - damping)))
+    basket = Window.partitionBy("basket")
     change = 1.0
     while change >= tolerance:
-        x = ranks.where("_w > 0").select("product_id", (F.col("rank") / F.col("_w")).alias("_x"))
-        flows = sets.join(x, "product_id")
-        per_basket = flows.groupBy("basket").agg(F.sum("_x").alias("_s"))
-        inflow = flows.join(per_basket, "basket").groupBy("product_id") \
-                      .agg(F.sum((F.col("_s") - F.col("_x")) * F.col("_n")).alias("_in"))
-        new_rank = F.lit((1 - damping) / max(1, n)) + F.lit(damping) * (
-            F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / max(1, n)))
-        updated = checkpoint(ranks.join(inflow, "product_id", "left")
-                             .select("product_id", "_w", F.col("rank").alias("_old"), new_rank.alias("rank")))
-        stats = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
-                            F.sum(F.when(F.col("_w") == 0, F.col("rank"))).alias("dangling")).first()
-        ranks = updated.drop("_old")
-        dangling, change = stats["dangling"] or 0.0, stats["change"] or 0.0
-    return ranks.select("product_id", "rank")
+        flows = sets.select("basket", "product_id", "_n").join(ranks, "product_id").withColumn("_x", F.col("rank") / F.col("_w"))
+        inflow = F.sum((F.col("_s") - F.col("_x")) * F.col("_n"))
+        ranks = checkpoint(flows.withColumn("_s", F.sum("_x").over(basket)).groupBy("product_id")
+                           .agg(F.first("_w").alias("_w"), F.first("rank").alias("_old"), (least + damping * inflow).alias("rank")))
+        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0] or 0.0
+        ranks = ranks.drop("_old")
+    alone = products.where("_w is null").select("product_id", F.lit(least).alias("rank"))
+    return ranks.select("product_id", "rank").unionByName(alone)
 
 
 # ---------------------------------------------------------------------------

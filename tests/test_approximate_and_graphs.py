@@ -112,6 +112,16 @@ def test_a_long_chain_of_products_is_one_component(spark):
     assert {r.product_id: r.component_id for r in found} == {p: 1 for p in range(1, n + 2)}
 
 
+def test_rank_of_a_product_that_is_only_sold_alone(spark):
+    # Made-up orders: 1 and 2 sell together, 3 alone. 3 keeps its share of the jumps only.
+    shop = shop_from_rows(
+        spark, countries=[], categories=[], payloads=[], regions=[], users=[], details=[], products=[], orders=[],
+        items=[(1, 1, D("1.00"), 1, 1), (2, 1, D("1.00"), 1, 2), (3, 1, D("1.00"), 2, 3)])
+    alone = 0.15 / (3 - 0.85)
+    got = {r.product_id: r.rank for r in graphs.copurchase_product_rank(shop).collect()}
+    assert got == pytest.approx({1: alone / 0.15, 2: alone / 0.15, 3: alone})
+
+
 def _incidence(shop):
     rows = graphs.incidence(shop).collect()
     by_order = defaultdict(set)
