@@ -31,13 +31,18 @@ NOTICES = {
         "This work is dedicated to the public domain under CC0 1.0 Universal.",
         "This is free and unencumbered software released into the public domain.",
         "SPDX-License-Identifier: CC0-1.0"],
+    "All rights reserved": [
+        "All rights reserved.",
+        "Copyright 2020. All rights reserved.",
+        "All rights reserved. No part of this book may be copied without permission of the publisher."],
 }
 
 OTHER = [
     "Her driving license was renewed last week.",
     "The restaurant lost its license to sell wine after version two of the rules came out.",
     "You need permission from your teacher to leave the room.",
-    "All rights reserved. No part of this book may be copied without permission of the publisher.",
+    "Some rights reserved.",
+    "All rights of a tenant end when the license does.",
     "Copyright by the author, who asks for a fee for each use.",
     "The software comes without any warranty and under a commercial license agreement.",
     "Public parks are the domain of the city council, released from taxes.",

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from shoplake.llm.licence_notices import NOTICES, OTHER
 
 #: A paragraph without any of these cannot be a notice; every known notice has one.
-CUE = r"(?i)licen[sc]e|permission|redistribut|public domain|creative commons|\bCC BY|\bCC0"
+CUE = (r"(?i)licen[sc]e|permission|redistribut|public domain|creative commons|\bCC BY|\bCC0"
+       r"|rights reserved|copyright|©|\(c\) ?[12]\d{3}")
 UNKNOWN = "unknown"
 #: Versions of each wording, each with other words left out; the last few are held out.
 VERSIONS, HELD_OUT = 16, 4
@@ -58,7 +59,7 @@ def train_licence_model(spark: SparkSession) -> tuple[PipelineModel, list[str],
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``licences`` (families found, sorted, each once) and
-    ``n_unknown``, paragraphs that speak of licences but match no family.
+    ``n_unknown``, paragraphs that speak of licences or copyright but match no family.
 
     A paragraph is a line. NULL and empty texts have none. Repeated rows are each
     returned. ``docs`` must come from files or a table.

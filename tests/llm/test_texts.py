@@ -131,6 +131,14 @@ def test_licences(spark, tmp_path):
     assert got == {1: ["MIT"], 2: [], 3: [], 4: ["Apache-2.0", "CC-BY-NC"], 5: []}
 
 
+def test_reserved_rights_are_a_notice(spark, tmp_path):
+    texts = {1: "Prose.\nAll rights reserved.\nMore prose.", 2: "Copyright (c) 2019 Jane Doe. All Rights Reserved.", 3: "Some rights reserved.",
+             4: "© 2020 Jane Doe", 5: "All seats were reserved."}
+    rows = written(spark, tmp_path, list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.licences, r.n_unknown) for r in find_licences(rows).collect()}
+    assert got == {1: (["All rights reserved"], 0), 2: (["All rights reserved"], 0), 3: ([], 1), 4: ([], 1), 5: ([], 0)}
+
+
 def test_page_text(spark):
     model = train_extractor(150)
     pages = [made_up_page(seed) for seed in range(5000, 5100)]
