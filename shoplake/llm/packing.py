@@ -25,22 +25,24 @@ from tokenizers import Tokenizer
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: Tokens of the vocabulary that no merge of bytes makes. Within a text they count as one token too.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 
 def load_encoding(ranks_path: str) -> tiktoken.Encoding:
     """A byte-level encoding from a file with a base64 token and its rank per line."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_ids(encoding: tiktoken.Encoding, ranks_path: str, text: str) -> np.ndarray:
     """Ids of a text. Its pattern cannot take runs of a million spaces or so; the slower
     tokenizer of the same vocabulary, a ``.json`` file beside the ranks, can."""
     try:
-        return encoding.encode_to_numpy(text, disallowed_special=())
+        return encoding.encode_to_numpy(text, allowed_special="all")
     except ValueError:
         slow = Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
-        slow.encode_special_tokens = True
         return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
 

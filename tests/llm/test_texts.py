@@ -70,7 +70,6 @@ def test_packing_gives_every_text_back(spark):
     texts = {1: "One short text, isn't it?", 2: None, 3: "é<|endoftext|> \n\n  x" * 40, 4: "wörter und " * 500, 5: " " * 300}
     rows = pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), vocabulary_path(), max_tokens=64).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in texts.items():
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         ids = [x for p in pieces for x in p.token_ids]
@@ -87,8 +86,9 @@ def test_packing_gives_every_text_back(spark):
 
 
 def test_a_run_of_millions_of_spaces_is_packed(spark):
-    rows = spark.createDataFrame([(1, " " * 2_000_000 + "x")], "doc_id long, text string")
-    assert pack_documents(rows, vocabulary_path()).agg(F.sum("length")).first()[0] == 2_000_001
+    rows = spark.createDataFrame([(1, " " * 2_000_000 + "x"), (2, " " * 2_000_000 + "x<|endoftext|>")], "doc_id long, text string")
+    got = pack_documents(rows, vocabulary_path()).groupBy("doc_id").agg(F.sum("length")).collect()
+    assert dict(map(tuple, got)) == {1: 2_000_001, 2: 2_000_002}
 
 
 EVENTS = "conv_id long, seq long, kind string, message int, role string, text string"
