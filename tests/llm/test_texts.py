@@ -19,7 +19,7 @@ from shoplake.llm.packing import pack_documents
 from shoplake.llm.page_layouts import made_up_page
 from shoplake.llm.page_text import decode, extract_text, parse, train_extractor
 from shoplake.llm.quality import judge_quality, measures, quality_model, repeated_words
-from shoplake.llm.queries import domain_model, vocabulary_path
+from shoplake.llm.queries import TARGETS, document_mixing_rates, domain_model, vocabulary_path
 from shoplake.llm.secret_scan import find_secrets
 
 
@@ -178,3 +178,12 @@ def test_rates_meet_targets(spark, documents, labels):
     assert rates.where("rate < 0 or rate > 5 or abs(copies - rate) > 1").count() == 0
     odd = spark.createDataFrame([(1, None), (None, ""), (1, None)], "doc_id long, text string")
     assert document_rates(odd, model, {"clean": 0.8, "toxic": 0.05, "junk": 0.15}).count() == 3
+
+
+def test_rates_above_one_where_a_target_needs_them(spark, documents, labels, data_dir):
+    more_junk = {"clean": 0.4, "toxic": 0.1, "junk": 0.5}
+    for rates, targets in ((document_mixing_rates(spark, f"{data_dir}/sf0.01"), TARGETS),
+                           (document_rates(documents, domain_model(documents, labels), more_junk), more_junk)):
+        tokens = F.col("tokens") * F.col("rate")
+        sums = np.array(rates.agg(*[F.sum(tokens * F.col("shares")[k]) for k in range(3)]).first())
+        assert np.allclose(sums / sums.sum(), list(targets.values()), atol=1e-4)
