@@ -28,8 +28,11 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|textarea|title|select|iframe|svg|object|button"
-TOKENS = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+HIDDEN = "script|style|noscript|template|textarea|title|select|iframe|svg|object"
+_ATTRIBUTES = r"(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+#: A drawing can be empty (``<svg/>``). A button is hidden whole if it ends before the next one starts.
+TOKENS = re.compile(rf"<!--.*?(?:-->|\Z)|<svg{_ATTRIBUTES}(?<=/)>|<button{_ATTRIBUTES}>(?:(?!<button[\s/>]).)*?</button\s*>"
+                    rf"|<({HIDDEN})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S | re.I)
 NAMES = ["article", "main", "section", "div", "p", "ul", "li", "nav", "header", "footer", "aside", "form", "table", "body", "html", "head"]
 #: Parts of class, id and role values, and element names, that tell parts of a page apart.
@@ -60,10 +63,11 @@ def _marks(name: str, attributes: str) -> np.ndarray:
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
     """Block elements in page order, and runs of text: element, raw text and how many
-    characters of it are in links. A run ends where a block starts or ends."""
+    characters of it are in links. A run ends where a block starts or ends, and so does
+    the label of a button without an end tag, which is no text."""
     none = np.zeros(len(MARKS), np.float32)
     elements, runs = [Element("", -1, 0, none, none)], []
-    at, last, link, linked, parts = 0, 0, False, 0, []
+    at, last, link, label, linked, parts = 0, 0, False, False, 0, []
 
     def close() -> None:
         nonlocal linked, parts
@@ -75,7 +79,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
     for token in TOKENS.finditer(page):
         text = page[last:token.start()]
         last = token.end()
-        if text:
+        if text and not label:
             parts.append(text)
             linked += len(text) * link
         name = (token[3] or "").lower()
@@ -89,6 +93,9 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
             continue
         close()
         link = False
+        label = name == "button" and not token[2]
+        if name == "button":
+            continue
         if token[2]:
             up = at
             while up > 0 and elements[up].name != name:
@@ -105,7 +112,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
                                 above.children, answer=answer[1] == "1" if answer else above.answer))
         above.children += 1
         at = len(elements) - 1
-    if page[last:]:
+    if page[last:] and not label:
         parts.append(page[last:])
         linked += len(page[last:]) * link
     close()

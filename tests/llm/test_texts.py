@@ -153,6 +153,12 @@ def test_page_text(spark):
     assert got[-1] == got[-2] == ""
 
 
+def test_text_after_an_element_without_end_tag_stays():
+    page = ('<div>a <svg viewBox="0 0 1 1"/> b<div><button>Share <i>this</i></div><p>c</p><button><div>Like</div></button>'
+            '<p>d <svg><text>x</text></svg></p></div>e<button>More')
+    assert [" ".join(text.split()) for _, text, _ in parse(page)[1]] == ["a b", "c", "d", "e"]
+
+
 def test_no_element_is_chosen_inside_a_dropped_one():
     assert decode([-1, 0, 1, 0], np.array([1.0, -5.0, 3.0, 2.0])).tolist() == [True, False, False, True]
     assert decode([-1, 0, 1, 0], np.array([1.0, -2.0, 3.0, -1.0])).tolist() == [True, True, True, False]
