@@ -1,4 +1,5 @@
-"""The corpus operators on a folder of tables (``documents``, ``pages``, ``labels``)."""
+"""The corpus operators on a folder of tables (``documents``, ``pages``, ``labels``,
+``embeddings``, ``benchmark``)."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.exact import exact_duplicates
 from shoplake.llm.language import identify_language, language_model
+from shoplake.llm.lexical import rank_documents
 from shoplake.llm.licences import find_licences
 from shoplake.llm.mixing import document_rates
 from shoplake.llm.packing import pack_documents
@@ -17,6 +19,7 @@ from shoplake.llm.quality import judge_quality, quality_model
 from shoplake.llm.secret_scan import find_secrets, secret_digests
 from shoplake.llm.simhash import near_duplicates
 from shoplake.llm.textmodel import TextClassifier, fit_classifier, labelled_sample
+from shoplake.llm.vector_graph import near_duplicate_vectors
 
 LANGUAGES = ["en", "de", "fr", "es"]
 #: Shares of tokens wanted from each domain.
@@ -85,3 +88,13 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence families named in every document."""
     return find_licences(_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding among those with its label."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
