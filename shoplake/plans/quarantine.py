@@ -17,7 +17,7 @@ from shoplake.plans.loading import prepared_tables, stage_tables
 from shoplake.plans.model import Shop
 from shoplake.plans.prepared_sql import PREPARED_TABLES_SQL as _P
 from shoplake.session import new_work_dir
-from shoplake.sources.catalog import append_table, create_tables, qualified
+from shoplake.sources.catalog import append_table, create_tables, qualified, read_table
 
 QUARANTINE = "quarantined_rows"
 REPEAT, ORPHAN = "repeat", "orphan"
@@ -50,7 +50,7 @@ def load_shop_with_quarantine(spark: SparkSession, shop: Shop, database: str, lo
     values as JSON.
     """
     create_tables(spark, database, S.LOAD_ORDER, location)
-    stored = {spec.name: spark.table(qualified(database, spec.name)) for spec in S.LOAD_ORDER}
+    stored = {spec.name: read_table(spark, database, spec.name) for spec in S.LOAD_ORDER}
     filled = [name for name, table in stored.items() if not table.isEmpty()]
     if filled:
         raise ValueError(f"tables that should be empty hold rows: {', '.join(filled)}")
@@ -62,7 +62,7 @@ def load_shop_with_quarantine(spark: SparkSession, shop: Shop, database: str, lo
         judge_rows(staged[spec.name], spec, stored).write.parquet(path)
         judged = spark.read.parquet(path)
         append_table(judged.where("first and not orphan").select(*spec.columns), qualified(database, spec.name))
-        stored[spec.name] = spark.table(qualified(database, spec.name))
+        stored[spec.name] = read_table(spark, database, spec.name)
         values = F.to_json(F.struct(*spec.columns), {"ignoreNullFields": "false"}).alias("row")
         aside = [judged.where("copies > 0").select(F.lit(REPEAT).alias("reason"), "copies", values),
                  judged.where("orphan").select(F.lit(ORPHAN).alias("reason"), F.lit(1).cast("bigint").alias("copies"), values)]

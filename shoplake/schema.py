@@ -28,6 +28,8 @@ class TableSpec:
     primary_key: str
     foreign_keys: tuple[ForeignKey, ...] = ()
     varchar_columns: tuple[str, ...] = field(default=())
+    #: Whether the stored table grows by batches and is kept in buckets by its key.
+    bucketed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -66,6 +68,7 @@ USERS = TableSpec(
     "user_id",
     (ForeignKey("country_code", "countries", "country_code"),),
     varchar_columns=("name", "email"),
+    bucketed=True,
 )
 PRODUCTS = TableSpec(
     "products",
@@ -88,6 +91,7 @@ ORDERS = TableSpec(
             ("total_amount", MONEY), ("user_id", T.LongType())),
     "order_id",
     (ForeignKey("user_id", "users", "user_id"),),
+    bucketed=True,
 )
 ORDER_ITEMS = TableSpec(
     "order_items",
@@ -95,6 +99,7 @@ ORDER_ITEMS = TableSpec(
             ("unit_price", MONEY), ("order_id", T.LongType()), ("product_id", T.LongType())),
     "order_items_id",
     (ForeignKey("order_id", "orders", "order_id"), ForeignKey("product_id", "products", "product_id")),
+    bucketed=True,
 )
 
 # Parents before children: the order in which a load appends the tables.

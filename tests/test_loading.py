@@ -8,14 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.operators.integrity import foreign_key_violations, primary_key_violations
 from shoplake.plans import loading
-from shoplake.plans.loading import ShopLoadError, append_increment, load_shop, validate_shop_load, prepared_tables
+from shoplake.plans.loading import ShopLoadError, append_increment, increment_violations, load_shop, prepared_tables, validate_shop_load
 from shoplake.plans.model import Shop
-from shoplake.schema import LOAD_ORDER
-from shoplake.sources.catalog import qualified
+from shoplake.schema import LOAD_ORDER, ORDERS
+from shoplake.sources.catalog import append_table, create_tables, qualified, read_table
 from shoplake.sources.csv_export import read_csv, write_csv
 from shoplake.sources.exports import export_path
-from tests.helpers import as_set
+from tests.helpers import as_set, plan
 
 T = dt.datetime
 
@@ -53,6 +54,41 @@ def stored_counts(spark, db):
              "order_items"]}
 
 
+def shuffled_below_a_join(df, table):
+    """For each scan of ``table`` in the plan: whether its rows are shuffled before a join."""
+    tree = plan(df).split("\n\n")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in tree]
+    found = []
+    for i, line in enumerate(tree):
+        if table not in line:
+            continue
+        at, shuffled = i, False
+        while "Join" not in tree[at]:
+            shuffled |= "Exchange" in tree[at]
+            at = max(j for j in range(at) if depth[j] < depth[at])
+        found.append(shuffled)
+    return found
+
+
+def test_batches_are_checked_without_shuffling_stored_rows(spark, tmp_dir):
+    create_tables(spark, "bucketed", [ORDERS], f"{tmp_dir}/wh", buckets=8)
+    batch = spark.range(100).select((F.col("id") % 7).alias("user_id"), F.lit(None).cast("decimal(10,2)").alias("total_amount"),
+                                    F.lit(None).cast("timestamp_ntz").alias("created_at"), F.col("id").alias("order_id"))
+    append_table(batch, "bucketed.orders")
+    append_table(batch.withColumn("order_id", F.col("order_id") + 100), "bucketed.orders")
+    stored = read_table(spark, "bucketed", "orders")
+    assert stored.count() == 200 and len(stored.inputFiles()) == 16
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found, rows in ((increment_violations(batch, stored), 100), (primary_key_violations(batch, "order_id", stored), 100),
+                            (foreign_key_violations(batch, "user_id", [stored, batch], "order_id"), 0)):
+            assert shuffled_below_a_join(found, "Scan parquet spark_catalog.bucketed.orders") == [False]
+            assert found.count() == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_clean_load_writes_everything_once(spark, tmp_dir):
     write_exports(spark, f"{tmp_dir}/in")
     db = "load_ok"
@@ -94,7 +130,7 @@ def test_resumed_load_equals_one_uninterrupted_load(spark, tmp_dir):
         load_shop(spark, Shop.from_exports(spark, f"{tmp_dir}/in"), db, load_id="L1", location=f"{tmp_dir}/wh",
                   on_table_written=stop_after_users)
     partial = prepared_tables(Shop.from_exports(spark, f"{tmp_dir}/in"))["products"]
-    partial.write.mode("append").format("parquet").saveAsTable(qualified(db, "products"))
+    append_table(partial, qualified(db, "products"))
     load_shop(spark, Shop.from_exports(spark, f"{tmp_dir}/in"), db, load_id="L1", location=f"{tmp_dir}/wh")
     assert stored_counts(spark, db) == {"countries": 2, "categories": 1, "shipping_regions": 1, "users": 2,
                                         "products": 1, "product_details": 1, "orders": 2, "order_items": 2}
