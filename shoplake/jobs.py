@@ -11,8 +11,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import (after_sales, approximate, categories, customers, graphs, loading, modeling, orders, prepare,
-                            products, quality, quarantine, sales, tables)
+from shoplake.operators.neighbours import nearest_neighbours
+from shoplake.plans import (after_sales, approximate, categories, cube, customers, graphs, loading, modeling, orders, prepare,
+                            products, quality, quarantine, retention, sales, stock, tables, visits)
 from shoplake.plans.model import RawExports, Shop
 from shoplake.session import new_work_dir
 from shoplake.sources.exports import read_export
@@ -87,7 +88,26 @@ namesake_users = _job(customers.namesake_users)
 duplicate_emails = _job(customers.duplicate_emails)
 unresolved_country_codes = _job(customers.unresolved_country_codes)
 
+time_to_second_order = _job(retention.time_to_second_order)
+buyers_gained_and_lost = _job(retention.buyers_gained_and_lost)
+next_purchase_sequences = _job(retention.next_purchase_sequences)
+
+
+def _on_export(report: Callable[..., DataFrame], export: str) -> Job:
+    """``report`` on one raw export alone."""
+    def job(spark: SparkSession, export_dir: str) -> DataFrame:
+        return report(read_export(spark, export_dir, export))
+
+    job.__doc__ = report.__doc__
+    return job
+
+
+customer_visits = _on_export(visits.customer_visits, "events")
+purchase_funnel = _on_export(visits.purchase_funnel, "events")
+
 # ---- orders ----------------------------------------------------------------
+sales_cube = _job(cube.sales_cube)
+allocate_stock_to_open_orders = _job(stock.allocate_stock_to_open_orders, "shop_deliveries")
 revenue_by_country_year = _job(orders.revenue_by_country_year)
 sales_by_shipping_zone = _job(orders.sales_by_shipping_zone)
 estimated_delivery_dates = _job(orders.estimated_delivery_dates)
@@ -140,6 +160,13 @@ customer_segments = _job(modeling.customer_segments)
 product_recommendations = _job(modeling.product_recommendations)
 monthly_revenue_forecast = _job(modeling.monthly_revenue_forecast)
 
+
+
+def nearest_vectors(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The ten most similar items of every item by its embedding."""
+    return nearest_neighbours(read_export(spark, export_dir, "embeddings"), "vec_id", "embedding")
+
+
 # ---- written tables and loads ------------------------------------------------
 def order_line_facts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Write the line facts to a fresh folder under the shared root and read them back."""

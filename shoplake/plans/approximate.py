@@ -42,14 +42,14 @@ def approx_distinct_buyers_by_category_month(shop: Shop, rsd: float = 0.01) -> D
 
 
 def heavy_hitter_products(shop: Shop, phi: float = 0.01) -> DataFrame:
-    """Products on at least ``phi`` of all lines (repeats counted), in one pass.
+    """Products on at least ``phi`` of all lines with a product (repeats counted), in one pass.
 
     Lines are counted per product on each task before the shuffle, so only one
     row per product and task moves; the counts are exact. The total comes from the counts.
     """
-    counts = checkpoint(shop.raw.order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_approx")))
+    counts = checkpoint(shop.raw.order_items.where("product_id is not null").groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_approx")))
     total = counts.agg(F.sum("lines_approx")).first()[0] or 0
-    return counts.where(F.col("product_id").isNotNull() & (F.col("lines_approx") >= phi * total))
+    return counts.where(F.col("lines_approx") >= phi * total)
 
 
 def bernoulli_by_key(key: str, fraction: float, seed: int = 17):

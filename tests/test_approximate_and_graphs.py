@@ -5,6 +5,7 @@ import datetime as dt
 import math
 from collections import defaultdict
 from decimal import Decimal as D
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -197,3 +198,9 @@ def test_frequent_pairs_match_brute_force(spark, data_dir):
     expected = sorted(support.items(), key=lambda t: (-t[1], t[0]))[:100]
     got = [((r.product_a, r.product_b), r.orders_together) for r in graphs.frequently_bought_together(shop).collect()]
     assert got == expected
+
+
+def test_lines_without_a_product_do_not_hide_a_heavy_hitter(spark):
+    lines = [(None,)] * 1000 + [(1,)] * 2 + [(i,) for i in range(2, 150)]
+    shop = SimpleNamespace(raw=SimpleNamespace(order_items=spark.createDataFrame(lines, "product_id bigint")))
+    assert [tuple(r) for r in approximate.heavy_hitter_products(shop).collect()] == [(1, 2)]
