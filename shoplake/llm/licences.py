@@ -1,31 +1,32 @@
 """Licence notices in texts, by a trained paragraph classifier.
 
-A logistic regression on hashed single words and word pairs names the licence family of
-a paragraph or calls it unknown. The least probability that counts is calibrated on
-notices held out from training. A family is reported only if the paragraph also
-holds most word pairs of one of the family's notices.
+A logistic regression on single words and word pairs takes every paragraph for a
+notice of some licence family, for a notice of an unknown one, or for prose. The least
+probability that counts is calibrated on notices held out from training. A family is
+reported only if the paragraph also gives one of its names, unless as a part of another
+family's longer name, or holds most word pairs of one of its known wordings. Everything
+else that speaks of a licence counts as unknown.
 
 Training and scoring run in Spark's own functions and its machine-learning library.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.licence_notices import NOTICES, OTHER
+from shoplake.llm.licence_notices import COMMON_WORDS, DENIALS, FRAMES, NAMES, OTHER, OTHER_NAMES, PROSE, WORDINGS
 
-#: A paragraph without any of these cannot be a notice; every known notice has one.
-CUE = (r"(?i)licen[sc]e|permission|redistribut|public domain|creative commons|\bCC BY|\bCC0"
-       r"|rights reserved|copyright|©|\(c\) ?[12]\d{3}")
-UNKNOWN = "unknown"
-#: Versions of each wording, each with other words left out; the last few are held out.
-VERSIONS, HELD_OUT = 16, 4
-#: Share of a notice's word pairs that a paragraph of its family must hold.
+PROSE_CLASS, UNKNOWN = "prose", "unknown"
+#: Versions of each training text, each with other words left out; the last one is held out.
+VERSIONS = 4
+#: Share of a wording's word pairs that a paragraph of its family must hold.
 LEAST_OVERLAP = 0.5
 
 
@@ -33,53 +34,100 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^a-z0-9]+"), lambda w: w != "")
 
 
-def _pairs(words: Column) -> Column:
-    return F.array_distinct(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+def _terms(words: Column) -> Column:
+    """The words and all pairs of neighbours."""
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    return F.concat(words, pairs)
+
+
+def _training_texts() -> list[tuple[str, str]]:
+    """(class, text) of all notices and other sentences."""
+    texts = [(family, frame.format(name)) for family, names in NAMES.items() if family != "All rights reserved" for name in names for frame in FRAMES]
+    texts += [(family, text) for family, known in WORDINGS.items() for text in known for _ in range(4)]
+    texts += [(UNKNOWN, frame.format(name)) for name in OTHER_NAMES for frame in FRAMES]
+    texts += [(UNKNOWN, text.format(names[0])) for text in OTHER for names in NAMES.values()]
+    draw = random.Random(3)
+    texts += [(PROSE_CLASS, " ".join(draw.choice(COMMON_WORDS) if draw.random() < 0.5 else "x" for _ in range(draw.randint(1, 50)))) for _ in range(2000)]
+    return texts + [(PROSE_CLASS, text) for text in PROSE for _ in range(10)]
 
 
 def train_licence_model(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:
-    """The fitted model, the families in the order of its classes (unknown first) and the
-    least probability for a family, which 95% of held-out notices reach."""
-    families = [UNKNOWN, *NOTICES]
-    known = [(float(families.index(f)), text) for f, texts in NOTICES.items() for text in texts]
-    rows = spark.createDataFrame([*known, *((0.0, text) for text in OTHER)], "label double, text string")
+    """The fitted model, the names of its classes in their order and the least probability for a
+    family, which 95% of held-out notices reach."""
+    classes = [PROSE_CLASS, UNKNOWN, *NAMES]
+    rows = spark.createDataFrame([(float(classes.index(c)), text) for c, text in _training_texts()], "label double, text string")
     versions = rows.withColumn("version", F.explode(F.sequence(F.lit(0), F.lit(VERSIONS - 1))))
-    words = F.filter(_words(F.col("text")), lambda w: (F.col("version") == 0) | (F.pmod(F.xxhash64(w, "version"), F.lit(7)) > 0))
-    made = versions.withColumn("words", words).withColumn("terms", F.concat("words", _pairs(F.col("words"))))
-    terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True)
-    fitted = LogisticRegression(regParam=1e-3, maxIter=25, family="multinomial").fit(
-        terms.transform(made.where(f"version < {VERSIONS - HELD_OUT}")))
+    # Words of names always stay: without them a notice would be of another family.
+    words = F.filter(_words(F.col("text")), lambda w: (F.col("version") == 0) | (F.length(w) < 5) | (F.pmod(F.xxhash64(w, "version"), F.lit(8)) > 0))
+    made = versions.withColumn("terms", _terms(words)).repartition(8).cache()
+    terms = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(made)
+    fitted = LogisticRegression(regParam=1e-4, maxIter=40, family="multinomial").fit(terms.transform(made.where(f"version < {VERSIONS - 1}")))
     model = PipelineModel([terms, fitted])
-    held = model.transform(made.where(f"version >= {VERSIONS - HELD_OUT} and label > 0"))
+    held = model.transform(made.where(f"version = {VERSIONS - 1} and label > 1"))
     own = F.element_at(vector_to_array("probability"), F.col("label").cast("int") + 1)
     least = held.agg(F.percentile(own, F.lit(0.05))).first()[0]
-    return model, families, min(0.9, max(0.3, least))
+    made.unpersist()
+    return model, classes, min(0.9, max(0.3, least))
+
+
+def _confirmed(family: Column, words: Column) -> Column:
+    """Whether the words bear out the family that the classifier named."""
+    text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    def holds(name: str, within: Column = text) -> Column:
+        return F.contains(within, F.lit(f" {name} "))
+
+    def any_of(found: list[Column]) -> Column:
+        return F.greatest(F.lit(False), F.lit(False), *found)
+
+    sure = F.lit(False)
+    terms = F.array_distinct(_terms(words))
+    for own, names in NAMES.items():
+        by_name = []
+        for name in names:
+            # The text without longer names of other families that this one is a part of.
+            left = text
+            for longer in sorted((x for other, known in NAMES.items() if other != own for x in known if f" {name} " in f" {x} "), key=len, reverse=True):
+                left = F.replace(left, F.lit(f" {longer} "), F.lit(" "))
+            by_name.append(holds(name, left))
+        by_wording = []
+        for wording in WORDINGS.get(own, []):
+            pairs = [" ".join(p) for p in zip(wording.split(), wording.split()[1:])]
+            by_wording.append(F.size(F.array_intersect(terms, F.array(*map(F.lit, pairs)))) >= LEAST_OVERLAP * len(pairs))
+        sure = F.when(family == own, any_of(by_name + by_wording)).otherwise(sure)
+    return sure & ~any_of([holds(x) for x in DENIALS])
+
+
+def _paragraphs(text: Column) -> Column:
+    """The lines of a text with wrapped ones joined (``whole``), and the wrapped lines each on its
+    own, in case what looks wrapped are single statements. A line is wrapped where it ends
+    without a mark and the next one is not blank."""
+    joined = F.split(F.regexp_replace(text, r"([^\s.:;!?])[ \t\r]*\n(?=[ \t]*\S)", "$1 "), "\n")
+    return F.concat(F.transform(joined, lambda p: F.struct(p.alias("text"), F.lit(True).alias("whole"))),
+                    F.transform(F.array_except(F.split(text, "\n"), joined), lambda p: F.struct(p.alias("text"), F.lit(False).alias("whole"))))
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``licences`` (families found, sorted, each once) and
     ``n_unknown``, paragraphs that speak of licences or copyright but match no family.
 
-    A paragraph is a line. NULL and empty texts have none. Repeated rows are each
-    returned. ``docs`` must come from files or a table.
+    Every paragraph of the whole text is scored, however long. NULL and empty texts have no
+    paragraphs; an empty table gives an empty result. Repeated rows are each returned, other
+    columns are ignored. ``docs`` must come from files or a table.
     """
-    model, families, least = train_licence_model(docs.sparkSession)
+    model, classes, least = train_licence_model(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("row", F.monotonically_increasing_id())
-    lines = F.when(F.col("text").rlike(CUE), F.filter(F.split("text", "\n"), lambda line: line.rlike(CUE)))
-    # One row stays for a document without candidates, so that it is returned too.
-    found = rows.select("row", "id", F.explode_outer(lines).alias("line")).withColumn("words", F.coalesce(_words(F.col("line")), F.array()))
-    found = model.transform(found.withColumn("pairs", _pairs(F.col("words"))).withColumn("terms", F.concat("words", "pairs")))
+    # One row stays for a document without paragraphs, so that it is returned too.
+    parts = rows.select("row", "id", F.explode_outer(_paragraphs(F.col("text"))).alias("part")).select("row", "id", "part.*")
+    scored = model.transform(parts.withColumn("words", F.coalesce(_words(F.col("text")), F.array())).withColumn("terms", _terms(F.col("words"))))
     chance = vector_to_array("probability")
-    family = F.array(*map(F.lit, families))[F.col("prediction").cast("int")]
-    likely = found.select("row", "id", "line", "pairs", F.when(F.array_max(chance) >= least, family).alias("family"))
-    confirmed = F.lit(False)
-    for name, texts in NOTICES.items():
-        for text in texts:
-            notice = _pairs(_words(F.lit(text)))
-            share = F.size(F.array_intersect("pairs", notice)) / F.size(notice)
-            confirmed |= (F.col("family") == name) & (share >= LEAST_OVERLAP)
-    sure = likely.withColumn("sure", F.coalesce(confirmed, F.lit(False)))
-    return (sure.groupBy("row").agg(F.first("id").alias(id_col),
-                                    F.array_sort(F.collect_set(F.when(F.col("sure"), F.col("family")))).alias("licences"),
-                                    F.count(F.when(~F.col("sure"), F.col("line"))).alias("n_unknown")).drop("row"))
+    family = F.when(F.array_max(chance) >= least, F.array(*map(F.lit, classes))[F.col("prediction").cast("int")])
+    notice = (F.col("prediction") > 0) & (1 - chance[0] >= least)
+    named = scored.select("row", "id", "text", "whole", "words", F.when(notice, F.coalesce(family, F.lit(UNKNOWN))).alias("family"))
+    judged = named.withColumn("sure", F.when(F.col("family").isNotNull(), _confirmed(F.col("family"), F.col("words"))).otherwise(False))
+    found = judged.groupBy("row").agg(
+        F.first("id").alias("id"), F.array_sort(F.collect_set(F.when(F.col("sure"), F.col("family")))).alias("licences"),
+        F.collect_set(F.when(F.col("sure"), F.col("text"))).alias("known"),
+        F.collect_list(F.when(F.col("whole") & F.col("family").isNotNull() & ~F.col("sure"), F.col("text"))).alias("open"))
+    unknown = F.filter("open", lambda p: ~F.exists("known", lambda line: F.contains(p, line)))
+    return found.select(F.col("id").alias(id_col), "licences", F.size(unknown).cast("long").alias("n_unknown"))

@@ -139,6 +139,26 @@ def test_reserved_rights_are_a_notice(spark, tmp_path):
     assert got == {1: (["All rights reserved"], 0), 2: (["All rights reserved"], 0), 3: ([], 1), 4: ([], 1), 5: ([], 0)}
 
 
+NOTICES = {
+    "Licensed under CC BY-SA 4.0.": ["CC-BY-SA"], "This work is licensed under CC BY-ND 4.0.": ["CC-BY-ND"], "Licensed under CC BY 4.0.": ["CC-BY"],
+    "Distributed under the GNU Lesser General Public License.": ["LGPL"], "Licensed under the GNU Affero GPL.": ["AGPL"], "SPDX-License-Identifier: MPL-2.0": ["MPL"],
+    "Subject to the Mozilla Public License, Version 2.0": ["MPL"], "Distributed under GPLv3 or later.": ["GPL"], "Released under the terms of the MIT/X11.": ["MIT"],
+    "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that the following\nconditions are met:": ["BSD"],
+    "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated\ndocumentation files": ["MIT"],
+    "#!/bin/sh\n# SPDX-License-Identifier: MIT\nset -e\necho hi": ["MIT"],
+    "prose goes on " * 20_000 + ".\nLicensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+    "This file is not licensed under the GNU General Public License.": [], "Licensed under the Eclipse Public License 2.0.": [],
+}
+
+
+def test_a_notice_is_of_its_own_family_or_unknown(spark, tmp_path):
+    rows = written(spark, tmp_path, [(i, t, "x", "x") for i, t in enumerate([*NOTICES, None, "", "Plain prose."])], "doc_id long, text string, row string, licences string")
+    got = find_licences(rows).orderBy("doc_id").collect()
+    assert [r.licences for r in got] == [*NOTICES.values(), [], [], []]
+    assert [r.n_unknown for r in got] == [*(int(not families) for families in NOTICES.values()), 0, 0, 0]
+    assert find_licences(rows.limit(0)).count() == 0
+
+
 def test_page_text(spark):
     model = train_extractor(150)
     pages = [made_up_page(seed) for seed in range(5000, 5100)]
