@@ -10,7 +10,6 @@ leans on its domain, and a domain with few pages on all pages.
 from __future__ import annotations
 
 import html
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from shoplake.llm.markup import without_markup
 from shoplake.llm.rows import group_values, with_text_column
 from shoplake.llm.textmodel import TextClassifier, fit_classifier, labelled_sample
 from shoplake.operators.lineage import checkpoint
 from shoplake.session import shared_root
 
-_UNSEEN = re.compile(rb"<(script|style|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
 #: Pages' worth of belief that a host takes over from its domain, and a domain from all.
 PRIOR_PAGES = 5.0
 #: Pages' worth of belief that a declaration or an address names the page's language.
@@ -64,7 +63,7 @@ def identify_language(pages: DataFrame, model: TextClassifier, id_col: str = "pa
     def compute(sources: list[bytes | None]) -> pa.Array:
         found = []
         for source in sources:
-            text = html.unescape(_UNSEEN.sub(b" ", source or b"").decode("utf-8", "replace")).strip()
+            text = html.unescape(without_markup(source or b"").decode("utf-8", "replace")).strip()
             odds = model.probabilities(text.encode()) if text else np.ones(len(languages))
             found.append(odds / odds.sum())
         return pa.array(found, pa.list_(pa.float64()))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import random
 
 MAIN = ["article", "main", "section class=article-body", "div class=post-content", "div id=content", "div class=entry-content",
-        "div class=story-text", "div role=main"]
+        "div class=story-text", "div role=main", "div class=c7"]
 #: Parts that are not main text: where they stand, how pages mark them, and what fills them.
 ASIDE = [
     ("before", ["nav", "div class=menu", "ul id=navigation", "div class=breadcrumbs", "div role=navigation"], "links"),
@@ -48,16 +48,20 @@ def _filled(random_: random.Random, kind: str) -> str:
 def made_up_page(seed: int) -> str:
     """One page. The same seed gives the same page."""
     random_ = random.Random(seed)
-    blocks = [f"<h1>{_words(random_, 12)}</h1>"] if random_.random() < 0.8 else []
-    for _ in range(random_.choice([1, 3, 8, 20])):
+    heading = random_.choice(["<h1>{}</h1>", "<h1>{}</h1>", "<h2>{}</h2>", "<header><h1>{}</h1></header>", "<header><h2>{}</h2><p>{}</p></header>"])
+    blocks = [heading.format(_words(random_, 12), _words(random_, 6))] if random_.random() < 0.7 else []
+    for _ in range(random_.choice([1, 1, 3, 8, 20])):
         text = _words(random_, random_.choice([3, 30, 120]))
         blocks.append(random_.choice([f"<p>{text}</p>"] * 6 + [f"<p><b>{text}<br>", f"<h2>{text[:40]}</h2>", f"<blockquote>{text}</blockquote>",
                                                              f"<ul><li>{text}</li><li>{text[:30]}</li></ul>", f"<div>{text}</div>",
                                                              f'<p>{text} <a href="/y">{_words(random_, 5)}</a></p>',
                                                              f"<table><tr><td>{text[:30]}</td><td>{text[:9]}</td></tr></table>"]))
+    if random_.random() < 0.15:  # several short articles instead of one
+        blocks = [f"<article>{b}</article>" for b in blocks]
     around = {"before": [], "after": []}
+    often = random_.choice([0.0, 0.3, 0.5, 0.6])
     for where, heads, kind in ASIDE:
-        if random_.random() < 0.5:
+        if random_.random() < often:
             part = _part(random_, random_.choice(heads), _filled(random_, kind), False)
             if where == "within":
                 blocks.insert(random_.randint(0, len(blocks)), part)

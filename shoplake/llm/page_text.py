@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from shoplake.llm.boosting import BoostedTrees
+from shoplake.llm.markup import HIDDEN, tags
 from shoplake.llm.page_layouts import made_up_page
 from shoplake.llm.rows import with_text_column
 
@@ -27,19 +28,14 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
                    "sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|textarea|title|select|iframe|svg|object"
-_ATTRIBUTES = r"(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
-#: A drawing can be empty (``<svg/>``). A button is hidden whole if it ends before the next one starts.
-TOKENS = re.compile(rf"<!--.*?(?:-->|\Z)|<svg{_ATTRIBUTES}(?<=/)>|<button{_ATTRIBUTES}>(?:(?!<button[\s/>]).)*?</button\s*>"
-                    rf"|<({HIDDEN})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S | re.I)
 NAMES = ["article", "main", "section", "div", "p", "ul", "li", "nav", "header", "footer", "aside", "form", "table", "body", "html", "head"]
 #: Parts of class, id and role values, and element names, that tell parts of a page apart.
 MARKS = ["article", "main", "content", "post", "entry", "story", "body", "text", "nav", "menu", "header", "masthead", "breadcrumb",
          "foot", "side", "widget", "related", "ad", "ads", "advert", "sponsor", "promo", "banner", "cookie", "consent", "notice", "alert",
          "comment", "share", "newsletter", "signup", "form", "login", "search", "aside"]
 _SHORT = {"ad", "ads", "nav"}
+#: Pages are handled together up to this many bytes; a longer one alone.
+_SLICE_BYTES = 4_000_000
 
 
 @dataclass
@@ -76,27 +72,26 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
             runs.append((at, "".join(parts), linked))
         linked, parts = 0, []
 
-    for token in TOKENS.finditer(page):
-        text = page[last:token.start()]
-        last = token.end()
+    for start, end, name, ends, attributes in tags(page):
+        text = page[last:start]
+        last = end
         if text and not label:
             parts.append(text)
             linked += len(text) * link
-        name = (token[3] or "").lower()
-        if not name:
+        if not name or name in HIDDEN:
             continue
         if name == "a":
-            link = not token[2]
+            link = not ends
         if name == "br":
             parts.append("\n")
         if name in INLINE or name == "br":
             continue
         close()
         link = False
-        label = name == "button" and not token[2]
+        label = name == "button" and not ends
         if name == "button":
             continue
-        if token[2]:
+        if ends:
             up = at
             while up > 0 and elements[up].name != name:
                 up = elements[up].parent
@@ -107,8 +102,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str, int]]]:
         if name in VOID:
             continue
         above = elements[at]
-        answer = re.search(r'data-main="([01])"', token[4])
-        elements.append(Element(name, at, above.depth + 1, _marks(name, token[4]), np.maximum(above.above, above.marks),
+        answer = re.search(r'data-main="([01])"', attributes)
+        elements.append(Element(name, at, above.depth + 1, _marks(name, attributes), np.maximum(above.above, above.marks),
                                 above.children, answer=answer[1] == "1" if answer else above.answer))
         above.children += 1
         at = len(elements) - 1
@@ -149,7 +144,7 @@ def train_extractor(pages: int = 400) -> BoostedTrees:
             main[elements[i].parent] |= main[i] and elements[elements[i].parent].answer is None
         rows.append(features(elements, runs))
         truth.append(main)
-    return BoostedTrees().fit(np.concatenate(rows), np.concatenate(truth).astype(float))
+    return BoostedTrees(rounds=100).fit(np.concatenate(rows), np.concatenate(truth).astype(float))
 
 
 def decode(parents: list[int], log_odds: np.ndarray) -> np.ndarray:
@@ -168,9 +163,10 @@ def extract_text(pages: DataFrame, model: BoostedTrees, html_col: str = "html",
 
     Character references are decoded, white space within a block becomes one space and
     blocks are joined by one space in page order. A NULL, empty or text-free page gives
-    an empty text.
+    an empty text; an empty table gives an empty result. Pages count whole, in time proportional to
+    their length, also where their markup is broken. Repeated rows are each returned.
     """
-    def compute(sources: list[bytes | None]) -> pa.Array:
+    def texts_of(sources: list[bytes | None]) -> list[str]:
         parsed = [parse((s or b"").decode("utf-8", "replace")) for s in sources]
         odds = model.log_odds(np.concatenate([features(*p) for p in parsed])) if parsed else np.empty(0)
         texts, first = [], 0
@@ -179,6 +175,16 @@ def extract_text(pages: DataFrame, model: BoostedTrees, html_col: str = "html",
             first += len(elements)
             blocks = (" ".join(html.unescape(text).split()) for at, text, _ in runs if chosen[at])
             texts.append(" ".join(b for b in blocks if b))
-        return pa.array(texts, pa.string())
+        return texts
+
+    def compute(sources: list[bytes | None]) -> pa.Array:
+        texts, todo, size = [], [], 0
+        for source in sources:  # the elements of a few pages at a time are held in memory
+            todo.append(source)
+            size += len(source or b"")
+            if size > _SLICE_BYTES:
+                texts += texts_of(todo)
+                todo, size = [], 0
+        return pa.array(texts + texts_of(todo), pa.string())
 
     return with_text_column(pages, html_col, name, StringType(), compute)

@@ -4,6 +4,7 @@ credentials and chats here are made up for the tests."""
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from shoplake.llm.chat import chat_digests, final_messages, format_chats, read_chats
 from shoplake.llm.language import identify_language, language_model
 from shoplake.llm.licences import find_licences
+from shoplake.llm.markup import without_markup
 from shoplake.llm.mixing import document_rates
 from shoplake.llm.packing import pack_documents
 from shoplake.llm.page_layouts import made_up_page
@@ -173,6 +175,36 @@ def test_page_text(spark):
     assert got[-1] == got[-2] == ""
 
 
+RIVER = "It was a long day, and the people of the town had walked far along the river before they found the old house. " * 5
+LAYOUTS = {
+    "<nav><ul><li><a href=/>Home</a></li><li><a href=/a>About</a></li></ul></nav><article><p>Back soon, said the old man.</p></article><footer>Contact us by mail</footer>":
+        "Back soon, said the old man.",
+    f"<nav><a href=/>Home</a></nav><article><header><h1>A day at the river</h1></header><p>{RIVER}</p></article><footer>Contact</footer>": "A day at the river " + RIVER.strip(),
+    f"<div class=content><p>{RIVER}</p></div>": RIVER.strip(),
+    f"<main><article><p>{RIVER}</p></article><article><p>{RIVER}</p></article></main><footer>Imprint</footer>": (RIVER * 2).strip(),
+    f"<div class=beitrag><h2>Titel</h2><p>{RIVER}</p></div>": "Titel " + RIVER.strip(),
+}
+
+
+def test_short_pages_and_titles_keep_their_text(spark):
+    pages = spark.createDataFrame([(i, f"<html><body>{p}</body></html>") for i, p in enumerate(LAYOUTS)], "page_id long, html string")
+    assert [r.text for r in extract_text(pages, train_extractor()).orderBy("page_id").collect()] == list(LAYOUTS.values())
+    assert extract_text(pages.limit(0), train_extractor(20)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<svg ", "<a x=", '<a x="', '<a ">" ', "<button>", "<!--", "<script x", "<svg>", "<p", "<", "<b><i>", '<a x=">', "<style>"])
+def test_time_grows_with_the_length_of_broken_markup(piece):
+    for work in (parse, lambda page: without_markup(page.encode())):
+        started = time.process_time()
+        work(piece * (400_000 // len(piece)))
+        assert time.process_time() - started < 10  # hours, if it grew with the square
+
+
+def test_text_without_markup():
+    page = b"<head><title>t</title></head><p>a<b>b</b><!-- <p> c --><script>d</script ><STYLE>e</style>f <script>g"
+    assert without_markup(page).split() == [b"a", b"b", b"f", b"g"]
+
+
 def test_text_after_an_element_without_end_tag_stays():
     page = ('<div>a <svg viewBox="0 0 1 1"/> b<div><button>Share <i>this</i></div><p>c</p><button><div>Like</div></button>'
             '<p>d <svg><text>x</text></svg></p></div>e<button>More')
