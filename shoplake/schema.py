@@ -125,3 +125,8 @@ RAW_ORDER_ITEMS = T.StructType([
     T.StructField("unit_price", MONEY), T.StructField("order_id", T.LongType()),
     T.StructField("product_id", T.LongType()),
 ])
+RAW_EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()), T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()), T.StructField("props", T.StringType()),
+])

@@ -9,6 +9,7 @@ job restarts without losing or double counting rows.
   store remembers the ids, its file sink writes each micro-batch exactly once.
 * ``hourly_orders``: event-time windows with a watermark; orders that landed too
   late are left out.
+* ``visits``: sessions of web events, written once no event can belong to them any more.
 * ``customer_stats`` and ``order_reconciliation``: the state store keeps the values of
   each customer or order; a micro-batch appends those that it changed.
 * ``sold_lines`` joins lines to orders, whichever arrives first, and
@@ -20,6 +21,8 @@ a long-running job's reader should now and then start from a rewritten copy.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -185,3 +188,21 @@ def hourly_orders(spark: SparkSession, landing: str, target: str, checkpoint: st
               .select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
                       F.col("window.end").cast("timestamp_ntz").alias("hour_end"), "orders"))
     return _write(counts, target, checkpoint, available_now)
+
+
+# ---- visits ------------------------------------------------------------------
+def visits(spark: SparkSession, landing: str, target: str, checkpoint: str, gap: timedelta = timedelta(minutes=30), late: str = "1 day",
+           available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
+    """Append each visit to ``target`` when it is over: the rows of the batch report
+    :func:`shoplake.plans.visits.customer_visits`, for events at most ``late`` behind the newest.
+
+    State holds open visits and the events of the last ``late``, to drop exact repeats.
+    """
+    events = (_stream(spark, landing, S.RAW_EVENTS, files_per_batch).where("user_id is not null and ts is not null")
+              .withColumn("ts", F.col("ts").cast("timestamp")).withWatermark("ts", late).dropDuplicates())
+    # A session ends before its gap is over; an event right at the end still belongs to the visit.
+    session = F.session_window("ts", f"{gap // timedelta(microseconds=1) + 1} microseconds")
+    found = events.groupBy("user_id", session).agg(F.min("ts").cast("timestamp_ntz").alias("visit_start"),
+                                                   F.max("ts").cast("timestamp_ntz").alias("visit_end"), F.count(F.lit(1)).alias("events"),
+                                                   F.count_if(F.col("event_type") == "purchase").alias("purchases"))
+    return _write(found.drop("session_window"), target, checkpoint, available_now)
