@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from shoplake.operators.lineage import checkpoint
 from shoplake.session import shared_root
 
-#: The most centres; beyond that cells grow and are compared block by block.
-_MOST_CENTRES = 4096
+#: The fewest and the most centres. Where vectors have no clusters most cells must be searched,
+#: and each costs a copy of the vector, so there are no more cells than their size asks for.
+#: Beyond the most, cells grow and are compared block by block.
+_LEAST_CENTRES, _MOST_CENTRES = 16, 4096
+#: Up to so many vectors are compared directly.
+_FEW = 2000
 #: Vectors of a cell that meet in one task.
 _BLOCK = 16_384
 
@@ -80,7 +84,7 @@ def _cells_to_search(rows: DataFrame, sample: pd.DataFrame, centres: np.ndarray,
 
 
 def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, k: int = 10, recall: float = 0.95,
-                       cell_rows: int = 2000, sample_rows: int = 20_000, audit_rows: int = 300) -> DataFrame:
+                       cell_rows: int = 20_000, sample_rows: int = 20_000, audit_rows: int = 300) -> DataFrame:
     """The ``k`` vectors with the highest cosine for every vector: id, ``rank``,
     ``neighbour_id`` and exact ``similarity``; equal ones by ascending id.
 
@@ -94,7 +98,7 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, k: int
     total = rows.count()
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     sample = rows.where(draw < 1.2 * sample_rows / max(1, total)).orderBy(draw, "id").limit(sample_rows).toPandas()
-    count = min(_MOST_CENTRES, len(sample), -(-total // cell_rows))
+    count = 1 if total <= _FEW else min(_MOST_CENTRES, len(sample), max(_LEAST_CENTRES, -(-total // cell_rows)))
     centres = _fit_centres(unit_rows(sample["vector"]), count) if count > 1 else np.ones((1, 1))
     searched = _cells_to_search(rows, sample.head(audit_rows), centres, k, recall) if count > 1 else 1
 
