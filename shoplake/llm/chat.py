@@ -33,7 +33,8 @@ def final_messages(events: DataFrame) -> DataFrame:
     message's text, ``delta`` appends to it, ``edit`` replaces it, and ``regenerate``
     discards it and all later messages of the time and starts it anew. The role is the
     last one given. NULL texts are empty. Events of one ``seq`` are ordered by message,
-    kind and text; repeated events each count.
+    kind and text; repeated events each count. Texts of any length stay whole; no events
+    give no messages, and other columns are ignored.
     """
     order = [F.col(c) for c in ("seq", "message", "kind", "text")]
     talk = Window.partitionBy("conv_id").orderBy(*order)

@@ -34,7 +34,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     A NULL text equals an empty one. A NULL id stays only if no other row has the
     text. Of rows equal in text and id one stays. An empty table gives an empty
-    result. ``docs`` must come from files or a table, whose rows have fixed places.
+    result. Very long texts are compared block by block, to their end; other columns are
+    ignored. ``docs`` must come from files or a table, whose rows have fixed places.
     """
     shared_root(docs.sparkSession)
     rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

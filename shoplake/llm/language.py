@@ -54,7 +54,8 @@ def identify_language(pages: DataFrame, model: TextClassifier, id_col: str = "pa
     evidence: ``text_lang``, ``declared`` and ``addressed`` (NULL if none or unknown).
 
     NULL pages and addresses give no evidence, so such a page takes the languages of its
-    host. Repeated pages each count. ``pages`` must come from files or a table.
+    host. Repeated pages each count. Pages count whole, in time proportional to their length;
+    an empty table gives an empty result. ``pages`` must come from files or a table.
     """
     shared_root(pages.sparkSession)
     languages = model.classes

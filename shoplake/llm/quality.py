@@ -65,7 +65,9 @@ def judge_quality(docs: DataFrame, model: TextClassifier, text_col: str = "text"
     """``docs`` with a struct ``name``: the counts, ``base_failed`` (too few words or too
     much repetition), the calibrated probability ``quality`` and ``kept``.
 
-    NULL is an empty text; it has no words and fails. Repeated rows are judged alike.
+    NULL is an empty text; it has no words and fails. Repeated rows are judged alike. Texts
+    count whole, however long. An empty table gives an empty result, and an older column
+    ``name`` is replaced.
     """
     def compute(texts: list[bytes | None]) -> pa.Array:
         rows = []

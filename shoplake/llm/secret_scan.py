@@ -49,7 +49,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A weak key needs an access identifier, account or endpoint in its scope; a weak
     account needs a secret, and an endpoint both an identifier and a secret. NULL is
-    an empty text without spans. ``docs`` must come from files or a table.
+    an empty text without spans. Texts are searched whole, however long; an empty table
+    gives an empty result, repeated rows are each returned and other columns are ignored.
+    ``docs`` must come from files or a table.
     """
     kinds = [*SECRETS, *PARTS]
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \

@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A NULL or empty text has fingerprint zero and links like any other. Rows that
     repeat an id are each returned. A row without an id takes the component of its
     fingerprint, NULL if no row with an id has that fingerprint. ``sample_rows``
-    bounds the fingerprints on which the trees are fitted.
+    bounds the fingerprints on which the trees are fitted. Texts count whole, however
+    long; an empty table gives an empty result and other columns are ignored.
     """
     shared_root(docs.sparkSession)
     prints = checkpoint(fingerprints(docs, id_col, text_col, shingle_words))
