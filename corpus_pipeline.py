@@ -3,6 +3,9 @@
 Low-quality texts go, then exact copies, then near copies; the rest is mixed to target
 shares of domains and packed. Each stage writes Parquet that the next one reads, so a
 lost executor never costs more than a stage.
+
+In every stage a NULL text is an empty one, texts of any length count whole, an empty table
+gives an empty result and columns beyond id and text are passed on as they are.
 """
 
 from __future__ import annotations

@@ -161,7 +161,7 @@ product_recommendations = _job(modeling.product_recommendations)
 monthly_revenue_forecast = _job(modeling.monthly_revenue_forecast)
 
 
-
+# ---- vectors -----------------------------------------------------------------
 def nearest_vectors(spark: SparkSession, export_dir: str) -> DataFrame:
     """The ten most similar items of every item by its embedding."""
     return nearest_neighbours(read_export(spark, export_dir, "embeddings"), "vec_id", "embedding")
