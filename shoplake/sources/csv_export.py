@@ -145,7 +145,8 @@ def _fields(header: tuple[str, ...], required: list[str]) -> list[Column]:
 
 def _staged(spark: SparkSession, files: list[str], header: tuple[str, ...], inside: dict[Split, int], required: list[str]) -> DataFrame:
     """The ``required`` columns of all records in ``files``, with file, split and number."""
-    path = new_work_dir(spark, "csv_records")
+    path, own = new_work_dir(spark, "csv_records"), set(files)
+    inside = {split: begun for split, begun in inside.items() if split[0] in own}
     records = _records(_lines(spark, [unquote(f) for f in files]), inside).where("split > 0 or number > 0 or number is null")
     place = [F.col(c).alias(f"_{c}") for c in ("file", "split", "number")]
     whole, part = f"{path}/whole", f"{path}/parts"
@@ -179,8 +180,7 @@ def read_csv(spark: SparkSession, path: str, required: list[str], positions: boo
         for header, files in by_header.items():
             if missing := [c for c in required if c not in header]:
                 raise ValueError(f"export file {files[0]} lacks required columns: {missing}")
-        rows = reduce(DataFrame.unionByName, [
-            _staged(spark, files, header, {s: at for s, at in inside.items() if s[0] in set(files)}, required) for header, files in by_header.items()])
+        rows = reduce(DataFrame.unionByName, [_staged(spark, files, header, inside, required) for header, files in by_header.items()])
     if not positions:
         return rows.select(*required)
     # One row per split: the records before it in its file, without the header.
