@@ -1,8 +1,10 @@
 """Large tables are dealt into parts by their number of rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.operators import sizing
+from shoplake.operators.integrity import primary_key_violations
 from shoplake.plans.sales import best_selling_products
 from tests.helpers import as_set, shop_from_rows
 
@@ -26,3 +28,10 @@ def test_parts_of_orders_and_lines_grow_in_number_with_the_rows(spark, small_par
     assert made.items.rdd.getNumPartitions() == made.orders.rdd.getNumPartitions() == 205 // 10
     assert made.items.count() == 200 and made.orders.count() == 100
     assert sum(r["total_unidades"] for r in best_selling_products(made).collect()) == sum(2 * (1 + i % 3) for i in range(1, 101))
+
+
+def test_large_tables_with_null_repeated_and_stored_keys(spark, small_parts):
+    rows = spark.range(300).select(F.when(F.col("id") < 290, F.col("id")).alias("k")).unionByName(spark.range(3).toDF("k"))
+    found = primary_key_violations(rows, "k", spark.range(2, 4).toDF("k"), "t").select("key_value", "kind", "rows")
+    assert as_set(found.collect()) == as_set([(None, "null_key", 10), ("0", "duplicate_key", 2), ("1", "duplicate_key", 2),
+                                              ("2", "duplicate_key", 2), ("2", "existing_key", 2), ("3", "existing_key", 1)])
