@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import sizing
 from shoplake.operators.integrity import primary_key_violations
+from shoplake.plans.cube import sales_cube
 from shoplake.plans.sales import best_selling_products
 from tests.helpers import as_set, shop_from_rows
 
@@ -35,3 +36,15 @@ def test_large_tables_with_null_repeated_and_stored_keys(spark, small_parts):
     found = primary_key_violations(rows, "k", spark.range(2, 4).toDF("k"), "t").select("key_value", "kind", "rows")
     assert as_set(found.collect()) == as_set([(None, "null_key", 10), ("0", "duplicate_key", 2), ("1", "duplicate_key", 2),
                                               ("2", "duplicate_key", 2), ("2", "existing_key", 2), ("3", "existing_key", 1)])
+
+
+def test_cube_counts_orders_and_customers_once_without_repeating_rows(spark):
+    made = shop(spark)
+    cube = sales_cube(made)
+    assert "Expand" not in cube._jdf.queryExecution().toString()
+    lines = made.categorized_order_lines.join(made.users.select("user_id", "country_code"), "user_id", "left").join(
+        made.countries.select("country_code", F.col("name").alias("country")), "country_code", "left")
+    for kept in ([], ["categoria"], ["country"], ["anio"], ["categoria", "country", "anio"], ["country", "anio"]):
+        expected = lines.groupBy(*kept).agg(F.count_distinct("order_id"), F.count_distinct("user_id"), F.sum("quantity"))
+        got = cube.where(F.col("dimensions") == ",".join(kept)).select(*kept, "pedidos", "clientes", "unidades")
+        assert as_set(got.collect()) == as_set(expected.collect())
