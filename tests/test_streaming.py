@@ -137,3 +137,18 @@ def test_orders_that_land_too_late_are_left_out_however_files_are_batched(spark,
                           files_per_batch=files_per_batch).awaitTermination()
     got = {(r.hour_start.hour, r.orders) for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
     assert got == {(10, 2), (11, 1), (12, 1), (15, 1)}
+
+
+def test_state_lies_on_disk_whatever_the_session_says(spark, small, tmp_dir):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(name, heap)
+    try:
+        land(spark, small, "shop_orders", f"{tmp_dir}/land")(0, 1)
+        streams.ingest_orders(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+        assert spark.conf.get(name) == heap
+    finally:
+        spark.conf.set(name, before)
+    with open(f"{tmp_dir}/ck/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
