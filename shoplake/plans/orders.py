@@ -124,13 +124,14 @@ def order_shipping_weight(shop: Shop) -> DataFrame:
     """Per order with lines: shipped weight from product weights, and lines without one.
 
     A product can be on a large share of all lines, so its lines are dealt out over
-    ``PRODUCT_PARTS`` parts, each with a copy of the product's weight.
+    ``PRODUCT_PARTS`` parts, each with a copy of the product's weight. Spark takes the
+    copies for as small as the weights themselves, so it is told not to send them to every task.
     """
     weights = shop.latest_details.select("product_id", "weight", F.explode(
         F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))).alias("_part"))
     lines = (shop.items.select("order_id", "product_id", "quantity")
              .withColumn("_part", F.pmod(F.hash("order_id"), F.lit(PRODUCT_PARTS)))
-             .join(weights, ["product_id", "_part"], "left"))
+             .join(weights.hint("merge"), ["product_id", "_part"], "left"))
     known = F.col("quantity").isNotNull() & F.col("weight").isNotNull()
     per_order = lines.groupBy("order_id").agg(
         F.sum(F.when(known, F.col("quantity").cast("bigint") * F.col("weight").cast("bigint")))

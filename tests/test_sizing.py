@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import sizing
 from shoplake.operators.integrity import primary_key_violations
 from shoplake.plans.cube import sales_cube
+from shoplake.plans.orders import order_shipping_weight
 from shoplake.plans.sales import best_selling_products
 from tests.helpers import as_set, shop_from_rows
 
@@ -48,3 +49,12 @@ def test_cube_counts_orders_and_customers_once_without_repeating_rows(spark):
         expected = lines.groupBy(*kept).agg(F.count_distinct("order_id"), F.count_distinct("user_id"), F.sum("quantity"))
         got = cube.where(F.col("dimensions") == ",".join(kept)).select(*kept, "pedidos", "clientes", "unidades")
         assert as_set(got.collect()) == as_set(expected.collect())
+
+
+def test_copies_of_product_weights_are_not_sent_whole_to_every_task(spark):
+    made = shop_from_rows(spark, [], [], [], [], [], [(1, "p", None, None)], [(1, 5, 1.0, 3.0)],
+                          [(1, "2024-01-02 03:04:05", None, None, None)], [(1, 2, None, 1, 1), (2, 1, None, 1, 9)])
+    weights = order_shipping_weight(made)
+    assert [tuple(r) for r in weights.collect()] == [(1, 6, 1)]
+    joins = [line for line in weights._jdf.queryExecution().toString().splitlines() if "Join [" in line and "_part" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
