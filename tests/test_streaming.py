@@ -97,6 +97,18 @@ def test_two_stream_reports_match_batch(spark, small, tmp_dir):
     assert rows(streams.read_current(spark, f"{tmp_dir}/rec", ["order_id"])) == rows(sales.reconcile_orders(shop))
 
 
+def test_revenue_stream_keeps_one_state_row_per_order(spark, small, tmp_dir):
+    for name in ("shop_orders", "shop_order_items"):
+        land(spark, small, name, f"{tmp_dir}/{name}")(0, 4)
+    shop = Shop.from_exports(spark, small)
+    query = streams.sold_lines(spark, f"{tmp_dir}/shop_orders/*", f"{tmp_dir}/shop_order_items/*", shop.product_categories,
+                               f"{tmp_dir}/sold", f"{tmp_dir}/ck")
+    query.awaitTermination()
+    updated = [op["numRowsUpdated"] for op in query.recentProgress[0]["stateOperators"]]
+    sold = shop.items_all.join(shop.product_categories, "product_id").select("order_id")
+    assert updated == [shop.orders_all.select("order_id").union(sold).distinct().count()]
+
+
 def test_hourly_counts_never_exceed_batch(spark, small, tmp_dir):
     go = land(spark, small, "shop_orders", f"{tmp_dir}/land")
     go(0, 4)
