@@ -4,10 +4,11 @@ PageRank.
 Two products are linked when one order holds both. Materialising every pair
 inside every order is quadratic in the order size, so none of these jobs does:
 
-* Components and PageRank work on the order-product incidence table (one row
-  per distinct order and product), which is linear in the data. A pair's
-  weight w(u, v) = number of orders holding both never has to be built: sums
-  over neighbours become sums over a product's orders of per-order totals.
+* Components work on the order-product incidence table (one row per distinct
+  order and product), which is linear in the data.
+* PageRank pairs the products of small orders only; in large ones, sums over
+  neighbours become sums over a product's orders of per-order totals. Its rounds
+  leave these links where they are and move arrays of ranks.
 * Top-k pairs use an exact a-priori bound. Supports among a fixed candidate set
   of the most-bought products give a lower bound t for the k-th best support;
   a pair can only reach t if both products are in at least t orders, so pairs
@@ -21,11 +22,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.components import connected_components
+from shoplake.operators.group_links import GroupLinks
 from shoplake.operators.lineage import checkpoint
+from shoplake.operators.numbering import number_by_order
 from shoplake.plans.model import Shop
 
 
@@ -71,48 +76,53 @@ def copurchase_components(shop: Shop) -> DataFrame:
     return connected_components(edges, "product_id", "first").toDF("product_id", "component_id")
 
 
-def baskets(shop: Shop) -> DataFrame:
-    """Distinct sets of two products or more: ``basket``, ``product_id``, ``_m`` (products
-    in the set) and ``_n`` (orders with exactly that set)."""
-    sets = (incidence(shop).groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("_set"))
-            .where(F.size("_set") > 1).groupBy("_set").agg(F.count(F.lit(1)).alias("_n"), F.min("order_id").alias("basket")))
-    return sets.select("basket", F.explode("_set").alias("product_id"), F.size("_set").alias("_m"), "_n")
-
-
 def copurchase_product_rank(shop: Shop, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """PageRank on the weighted bought-together graph (ranks sum to 1).
 
     For product v with rank r(v) and out-weight W(v) = sum over its orders of
-    (distinct products in the order - 1), rank flowing into v is
-    sum over orders o holding v of (S_o - r(v)/W(v)), where S_o sums r(u)/W(u)
-    over the products of o. Products with W = 0 spread their rank evenly.
-
-    All products with W = 0 have the same rank, which follows from their number, so only
-    the others take part in the rounds. Orders with the same products are one row with
-    a weight. Ranks start uniform, which already gives every connected component its
-    final share of the total (proportional to its size), so only the spread inside
-    components has to converge. Each round shrinks the distance to the result by
-    ``damping``; rounds stop when no rank moves by more than ``tolerance`` relative, and
-    the remaining error is then at most tolerance * damping / (1 - damping), below 1e-7
-    by default.
+    (distinct products in the order - 1), rank flowing into v is the sum of r(u)/W(u) over
+    the other products u of each of its orders. Products with W = 0 spread their rank evenly.
+
+    The rounds count in ranks of a product with W = 0, which is 1 for them. Other ranks start
+    uniform, which already gives every connected component its final share of the total
+    (proportional to its size), so only the spread inside components has to converge. Each
+    round shrinks the distance to the result by ``damping``; rounds stop when no rank moves by
+    more than ``tolerance`` relative, and the remaining error is then at most
+    tolerance * damping / (1 - damping), below 1e-7 by default.
     """
-    sets = checkpoint(baskets(shop))
-    weights = sets.groupBy("product_id").agg(F.sum((F.col("_m") - 1) * F.col("_n")).alias("_w"))
-    products = checkpoint(incidence(shop).select("product_id").distinct().join(weights, "product_id", "left"))
-    n, connected = products.agg(F.count(F.lit(1)), F.count("_w")).first()
-    least = (1 - damping) / max(1, n - damping * (n - connected))
-    ranks = products.where("_w is not null").withColumn("rank", F.lit(least / (1 - damping)))
-    basket = Window.partitionBy("basket")
-    change = 1.0
-    while change >= tolerance:
-        flows = sets.select("basket", "product_id", "_n").join(ranks, "product_id").withColumn("_x", F.col("rank") / F.col("_w"))
-        inflow = F.sum((F.col("_s") - F.col("_x")) * F.col("_n"))
-        ranks = checkpoint(flows.withColumn("_s", F.sum("_x").over(basket)).groupBy("product_id")
-                           .agg(F.first("_w").alias("_w"), F.first("rank").alias("_old"), (least + damping * inflow).alias("rank")))
-        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0] or 0.0
-        ranks = ranks.drop("_old")
-    alone = products.where("_w is null").select("product_id", F.lit(least).alias("rank"))
-    return ranks.select("product_id", "rank").unionByName(alone)
+    sold = shop.raw.order_items.where("product_id is not null").select("order_id", "product_id")
+    products = checkpoint(number_by_order(sold.select("product_id").distinct(), [F.col("product_id")], "number"))
+    orders = checkpoint(sold.join(products, "product_id").groupBy(F.col("order_id").alias("group"))
+                        .agg(F.collect_set(F.col("number") - 1).alias("members")).where("size(members) > 1"))
+    links = GroupLinks.of(orders, products.count())
+    is_node = links.is_node()
+
+    def array(table: pa.Table, column: str) -> np.ndarray:
+        return sum(x.values.to_numpy() for x in table.column(column))
+
+    def state(block: int, ranks: np.ndarray, weights: np.ndarray, own: np.ndarray, change: float) -> pa.Table:
+        passed_on = np.divide(ranks, weights, out=np.zeros(len(ranks)), where=weights > 0)
+        return pa.table({"block": [block], "ranks": [ranks], "weights": [weights], "own": [own], "values": [passed_on], "change": [change]})
+
+    def start(sums: pa.Table, own: pa.Table) -> pa.Table:
+        block, own = sums.column("block")[0].as_py(), array(own, "values")
+        weights = np.where(is_node(block), array(sums, "values") - own, 0.0)
+        return state(block, np.where(weights > 0, 1 / (1 - damping), 1.0), weights, own, 1.0)
+
+    def move(before: pa.Table, sums: pa.Table) -> pa.Table:
+        old, weights, own, x = (array(before, c) for c in ("ranks", "weights", "own", "values"))
+        ranks = np.where(weights > 0, 1 + damping * (array(sums, "values") - own * x), 1.0)
+        return state(before.column("block")[0].as_py(), ranks, weights, own, float(np.max(np.abs(ranks - old) / ranks, initial=0)))
+
+    schema = "block long, ranks array<double>, weights array<double>, own array<double>, values array<double>, change double"
+    ranks = checkpoint(links.sums(links.constant(1.0, 0.0)).groupBy("block").cogroup(links.own().groupBy("block")).applyInArrow(start, schema))
+    while (ranks.agg(F.max("change")).first()[0] or 0.0) >= tolerance:
+        ranks = checkpoint(ranks.groupBy("block").cogroup(links.sums(ranks).groupBy("block")).applyInArrow(move, schema))
+    links.cells.unpersist()
+    placed = ranks.select("block", F.posexplode("ranks").alias("place", "rank"))
+    found = checkpoint(placed.select((F.col("place") * links.blocks + F.col("block") + 1).alias("number"), "rank").join(products, "number"))
+    total = found.agg(F.sum("rank")).first()[0]
+    return found.select("product_id", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 # ---------------------------------------------------------------------------
