@@ -55,7 +55,7 @@ def load_shop_with_quarantine(spark: SparkSession, shop: Shop, database: str, lo
     if filled:
         raise ValueError(f"tables that should be empty hold rows: {', '.join(filled)}")
     work = new_work_dir(spark, "quarantine")
-    staged = stage_tables(spark, prepared_tables(shop), f"{work}/staged")
+    staged, _ = stage_tables(spark, prepared_tables(shop), f"{work}/staged")
     counts = []
     for spec in S.LOAD_ORDER:
         path = f"{work}/judged/{spec.name}"

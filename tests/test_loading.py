@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.integrity import foreign_key_violations, primary_key_violations
@@ -16,7 +17,7 @@ from shoplake.schema import LOAD_ORDER, ORDERS
 from shoplake.sources.catalog import append_table, create_tables, qualified, read_table
 from shoplake.sources.csv_export import read_csv, write_csv
 from shoplake.sources.exports import export_path
-from tests.helpers import as_set, plan
+from tests.helpers import as_set, plan, shop_from_rows
 
 T = dt.datetime
 
@@ -138,6 +139,38 @@ def test_resumed_load_equals_one_uninterrupted_load(spark, tmp_dir):
     assert keys == [1, 2]
 
 
+@pytest.mark.parametrize("logged", [True, False])
+def test_rows_are_counted_while_they_are_staged(spark, tmp_dir, monkeypatch, logged):
+    # Logs of older loads do not say how many rows were staged; those are counted again.
+    write_exports(spark, f"{tmp_dir}/in")
+    shop, db, scans = Shop.from_exports(spark, f"{tmp_dir}/in"), f"load_counts_{logged}", []
+    record, count, row_counts = loading._record, DataFrame.count, loading._row_counts
+
+    def recording(*args):
+        if args[3] == "staged" and not logged:
+            args = (*args[:4], {"*": 0}, *args[5:])
+        record(*args)
+        if args[3] == "checked":
+            raise InterruptedError
+
+    monkeypatch.setattr(loading, "_record", recording)
+    monkeypatch.setattr(DataFrame, "count", lambda df: scans.append("table") or count(df))
+    monkeypatch.setattr(loading, "_row_counts", lambda tables: scans.append("all") or row_counts(tables))
+    with pytest.raises(InterruptedError):
+        load_shop(spark, shop, db, load_id="L1", location=f"{tmp_dir}/wh")
+    summary = load_shop(spark, shop, db, load_id="L1", location=f"{tmp_dir}/wh").collect()
+    assert scans == ([] if logged else ["all"])
+    expected = {"countries": 2, "categories": 1, "shipping_regions": 1, "users": 2, "products": 1, "product_details": 1,
+                "orders": 2, "order_items": 2}
+    assert {r.table_name: r.rows_written for r in summary} == {r.table_name: r.rows_prepared for r in summary} == expected
+
+
+def test_an_empty_export_is_loaded_as_no_rows(spark, tmp_dir):
+    shop = shop_from_rows(spark, [("AA", "A", "r", 1)], [], [], [], [], [], [], [], [])
+    summary = load_shop(spark, shop, "load_empty", location=f"{tmp_dir}/wh").collect()
+    assert {r.table_name: r.rows_written for r in summary if r.rows_written} == {"countries": 1} and len(summary) == 8
+
+
 def test_order_increment_appends_only_when_clean(spark, tmp_dir):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS inc LOCATION '{tmp_dir}/inc'")
     schema = "order_id bigint, created_at timestamp_ntz, total_amount decimal(10,2), user_id bigint"

@@ -32,9 +32,11 @@ def test_parts_of_orders_and_lines_grow_in_number_with_the_rows(spark, small_par
     assert sum(r["total_unidades"] for r in best_selling_products(made).collect()) == sum(2 * (1 + i % 3) for i in range(1, 101))
 
 
-def test_large_tables_with_null_repeated_and_stored_keys(spark, small_parts):
+@pytest.mark.parametrize("counted", [None, 303])
+def test_large_tables_with_null_repeated_and_stored_keys(spark, small_parts, counted):
     rows = spark.range(300).select(F.when(F.col("id") < 290, F.col("id")).alias("k")).unionByName(spark.range(3).toDF("k"))
-    found = primary_key_violations(rows, "k", spark.range(2, 4).toDF("k"), "t").select("key_value", "kind", "rows")
+    found = primary_key_violations(rows, "k", spark.range(2, 4).toDF("k"), "t", counted=counted).select("key_value", "kind", "rows")
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
     assert as_set(found.collect()) == as_set([(None, "null_key", 10), ("0", "duplicate_key", 2), ("1", "duplicate_key", 2),
                                               ("2", "duplicate_key", 2), ("2", "existing_key", 2), ("3", "existing_key", 1)])
 
