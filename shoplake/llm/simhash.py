op1_near_duplicates: deal fingerprints to their shards in large frames

Symptom: sending fingerprints to their shards took nearly as long as computing them from the texts.
Evidence: every batch of 5,000 fingerprints was split into about 2,000 data frames, one for each shard, of 30 rows each. On 0.51 GB that step took 71 task seconds of 184, and the tree lookups themselves only a small part of it.
Fix: the rows for all shards are joined into frames of about the size of the batch. Trees, shards and comparisons stay as they are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1211 -> 678 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 51 -> 51 MB; at 6 GB of input CPU 17805 -> 3518 s, shuffle 1.75 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.13 GB, longest task 85 -> 45 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 1216 -> 668 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -142,6 +142,24 @@ class VantageForest:
                             yield both, (node.shard << 32) + (i << 16) + j
 
 
+def dealt_rows(batch: pd.DataFrame, forest: VantageForest) -> Iterator[pd.DataFrame]:
+    """Each row of ``batch`` once for every ``task`` that compares its ``fingerprint``.
+
+    A batch meets thousands of tasks with few rows each. They are joined into frames of
+    about the size of the batch, because a frame costs more than the rows in it.
+    """
+    places, tasks, rows = [], [], 0
+    for at, task in forest.deal(batch["fingerprint"].to_numpy(np.int64).view(np.uint64)):
+        places.append(at)
+        tasks.append(np.full(len(at), task))
+        rows += len(at)
+        if rows >= len(batch):
+            yield batch.iloc[np.concatenate(places)].assign(task=np.concatenate(tasks))
+            places, tasks, rows = [], [], 0
+    if rows:
+        yield batch.iloc[np.concatenate(places)].assign(task=np.concatenate(tasks))
+
+
 def links_within(prints: np.ndarray, radius: int) -> np.ndarray:
     """For each of ``prints`` the place of another that is linked to it, directly or
     through others, by at most ``radius`` bits; the same place for a whole component.
@@ -193,8 +211,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at, task in forest.deal(batch["fingerprint"].to_numpy(np.int64).view(np.uint64)):
-                yield batch.iloc[at].assign(task=task)
+            yield from dealt_rows(batch, forest)
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         to = links_within(shard["fingerprint"].to_numpy(np.int64).view(np.uint64), max_bits)

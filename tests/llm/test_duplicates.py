@@ -4,11 +4,12 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
 from shoplake.llm.exact import drop_exact_duplicates, exact_duplicates
-from shoplake.llm.simhash import VantageForest, fingerprint, links_within, near_duplicates
+from shoplake.llm.simhash import VantageForest, dealt_rows, fingerprint, links_within, near_duplicates
 
 LONG = "long text " * 5000
 #: Null, empty, long and repeated texts, a repeated row, a row without an id.
@@ -86,6 +87,20 @@ def test_every_close_pair_meets_in_a_shard():
     assert max(sizes) < len(prints) / 4
 
 
+def test_fingerprints_are_dealt_out_in_few_frames():
+    prints = np.random.default_rng(3).integers(0, 2 ** 63, 4000, dtype=np.uint64)
+    forest = VantageForest(prints, 1.0, 4, shard_rows=50)
+    batch = pd.DataFrame({"fingerprint": prints.view(np.int64), "id": np.arange(4000)})
+    expected = sorted((task, i) for at, task in forest.deal(prints) for i in at.tolist())
+    frames = list(dealt_rows(batch, forest))
+    rows = pd.concat(frames)
+    assert sorted(zip(rows["task"].tolist(), rows["id"].tolist(), strict=True)) == expected
+    assert (prints[rows["id"]].view(np.int64) == rows["fingerprint"]).all()
+    assert forest.shards > 300 and len(frames) <= len(expected) / len(batch) + 1
+    assert max(map(len, frames)) < 2 * len(batch)
+    assert not list(dealt_rows(batch[:0], forest))
+
+
 def test_links_within_a_shard_match_all_pairs():
     random = np.random.default_rng(2)
     prints = np.unique(random.integers(0, 2 ** 12, 300, dtype=np.uint64) << np.uint64(7))
