op1_near_duplicates: pass quickly over fingerprints that are near no other

Symptom: comparing fingerprints inside the shards was the longest step after computing them.
Evidence: on 0.51 GB it took 42 task seconds. Most fingerprints are near no other, but for each of them all the remaining ones were copied and sorted into near and far.
Fix: such a fingerprint is left behind without copying the others. Fingerprints with neighbours are linked as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1211 -> 678 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 51 -> 51 MB; at 6 GB of input CPU 17805 -> 3518 s, shuffle 1.75 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.13 GB, longest task 85 -> 45 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 1216 -> 668 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -175,10 +175,13 @@ def links_within(prints: np.ndarray, radius: int) -> np.ndarray:
             i = parent[i]
         return i
 
-    rest = np.arange(len(prints))
+    rest, left = np.arange(len(prints)), prints
     while len(rest):
-        distance = np.bitwise_count(prints[rest] ^ prints[rest[0]])
+        distance = np.bitwise_count(left ^ left[0])
         near, centre = distance <= radius, rest[0]
+        if np.count_nonzero(near) == 1:  # Most fingerprints are near no other: nothing to link or to sort out.
+            rest, left = rest[1:], left[1:]
+            continue
         outer, outer_distance = rest[~near], distance[~near]
         for i, d in zip(rest[near].tolist(), distance[near].tolist(), strict=True):
             if i == centre:
@@ -187,7 +190,7 @@ def links_within(prints: np.ndarray, radius: int) -> np.ndarray:
             reach = outer[outer_distance <= d + radius]
             for k in reach[np.bitwise_count(prints[reach] ^ prints[i]) <= radius].tolist():
                 parent[root(k)] = root(centre)
-        rest = outer
+        rest, left = outer, prints[outer]
     return np.array([root(i) for i in range(len(prints))], np.int64)
 
 

@@ -110,3 +110,14 @@ def test_links_within_a_shard_match_all_pairs():
         reach = (reach.astype(int) @ reach.astype(int)) > 0
     to = links_within(prints, 1)
     assert ((to[:, None] == to[None, :]) == reach).all()
+
+
+def test_lone_linked_and_repeated_fingerprints_in_one_shard():
+    lone = np.random.default_rng(4).integers(0, 2 ** 63, 50, dtype=np.uint64)
+    # 0, 3 and 15 form a chain; 0 and 15 alone are too far apart.
+    prints = np.concatenate([lone[:20], np.array([0, 15, 3], np.uint64), lone[20:], lone[:5]])
+    to = links_within(prints, 2)
+    assert len(set(to[20:23].tolist())) == 1
+    assert (to[:5] == to[-5:]).all()
+    assert len(set(to.tolist())) == 51
+    assert not len(links_within(prints[:0], 2))
